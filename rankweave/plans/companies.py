@@ -10,7 +10,8 @@ from rankweave.operators.documents import FLAT_COLUMNS, flatten_funding, latest_
 from rankweave.operators.latest import in_utc_date, latest_per_key
 from rankweave.operators.series import with_previous
 from rankweave.session import cut_lineage, workspace
-from rankweave.sources.sinks import replace_table
+from rankweave.sources.delimited import COMMA, records, split_fields
+from rankweave.sources.sinks import replace_table, write_lines
 from rankweave.sources.tables import read_table
 
 CURRENT_COLUMNS = [
@@ -167,6 +168,27 @@ def funding_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funding_lines(funding_rounds(spark, tables_dir))
 
 
+def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write funding rounds as delimited files and read them back from those files.
+
+    Each record carries url and round_index ahead of the twelve fields; quoted
+    fields may hold line breaks, so the files are read back whole and split into
+    records outside quotes. A null written bare reads back as ''.
+    """
+    rounds = funding_rounds(spark, tables_dir)
+    path = workspace(spark, "csv_round_trip", "lines")
+    line = csv_line(["url", "round_index", *FLAT_COLUMNS])
+    write_lines(rounds.select(line.alias("line")), "line", path)
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("path"), F.col("value").alias("content")
+    )
+    recs = records(files, COMMA, keep=("path",))
+    f = split_fields(F.col("record"), COMMA)
+    names = ["url", "round_index", *FLAT_COLUMNS]
+    parsed = recs.select(*[F.coalesce(F.get(f, i), F.lit("")).alias(n) for i, n in enumerate(names)])
+    return parsed.withColumn("round_index", F.col("round_index").cast("int"))
+
+
 def write_funding_outputs(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write the funding table, its lines and the rejects under ``out_dir``; reruns replace."""
     rounds, doc_rejects, round_rejects = funding_rounds_of(_docs(spark, tables_dir))
@@ -178,5 +200,5 @@ def write_funding_outputs(spark: SparkSession, tables_dir: str, out_dir: str) ->
 __all__ = [
     "parse_company_docs", "company_docs_current", "funding_rounds", "company_doc_rejects", "company_first_office",
     "company_funding_totals", "funding_by_year_currency", "round_count_changes",
-    "approx_distinct_companies_by_month", "funding_csv_lines", "funding_lines", "FLAT_COLUMNS",
+    "approx_distinct_companies_by_month", "funding_csv_lines", "csv_round_trip", "funding_lines", "FLAT_COLUMNS",
 ]
