@@ -120,7 +120,7 @@ def prefix_sum(
         # One row per bucket: a proven bound, so broadcasting is safe.
         offsets = F.broadcast(offsets)
     res = local.join(offsets, ["_b", *by]).withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
-    return res.drop("_w", "_b", "_local", "_off")
+    return res.select(*df.columns, out)
 
 
 def rank_by(
