@@ -46,17 +46,22 @@ def with_previous(
     inner = sliced.withColumn("_lag", F.lag(value).over(w)).withColumn(
         "_first", F.row_number().over(w) == 1
     )
-    # One row per (key, slice): its last row. `inner` is already hash-partitioned on
-    # (key, _slice), so this aggregate adds no shuffle of the big side.
+    # One row per (key, slice): its last row. It is aggregated from the windowed rows
+    # (the struct carries `_first`, so the window stays in this branch), which are
+    # already clustered on (key, _slice): the aggregate reuses the window's shuffle.
     last = inner.groupBy(*keys, "_slice").agg(
-        F.max(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("_last")
+        F.max(F.struct(F.col(order).alias("o"), F.col(value).alias("v"), F.col("_first").alias("f"))).alias("_last")
     )
     carry = last.select(
-        *keys,
-        "_slice",
+        *[F.col(k).alias(f"_carry_{i}") for i, k in enumerate(keys)],
+        F.col("_slice").alias("_carry_slice"),
         F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_carry"),
     )
-    joined = inner.join(carry, [*keys, "_slice"], "left")
+    # Null-safe key equality: no inferred not-null filter is pushed into one branch
+    # only, so both branches stay identical and share one exchange.
+    cond = [inner[k].eqNullSafe(carry[f"_carry_{i}"]) for i, k in enumerate(keys)]
+    cond.append(inner["_slice"] == carry["_carry_slice"])
+    joined = inner.join(carry, cond, "left")
     return joined.select(
         *df.columns,
         F.when(F.col("_first"), F.col("_carry.v")).otherwise(F.col("_lag")).alias(prev_col),
