@@ -93,12 +93,18 @@ def company_doc_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_first_office(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """City, state and country of the first office in each company's latest document."""
-    latest = parse_documents(latest_successful(_docs(spark, tables_dir), ["body"]))
-    with_offices = latest.where(F.col("parsed") & F.col("offices").isNotNull())
+    """City, state and country of the first office, from each url's latest usable document.
+
+    Usable: a successful fetch whose body is one JSON object with an ``offices``
+    array; the latest such fetch per url (fetched_at, then doc_id) is used.
+    """
+    ok = _docs(spark, tables_dir).where(F.col("http_status") == 200)
+    parsed = parse_documents(ok.select("doc_id", "url", "fetched_at", "body"))
+    usable = parsed.where(F.col("parsed") & F.col("offices").isNotNull())
+    latest = latest_per_key(usable.select("url", "fetched_at", "doc_id", "offices"), ["url"], ["fetched_at", "doc_id"], ["offices"])
     office = F.from_json(F.get(F.col("offices"), 0), "struct<city:string, state_code:string, country_code:string>")
     empty = F.size("offices") == 0
-    return with_offices.select(
+    return latest.select(
         "url", *[F.when(empty, F.lit("")).otherwise(office[k]).alias(k) for k in ("city", "state_code", "country_code")]
     )
 

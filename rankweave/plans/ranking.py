@@ -16,6 +16,7 @@ have gaps in the result and exceed its row count.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from rankweave.operators.ranking import join_ranks, leaderboard, rank_by, rank_n
 from rankweave.operators.scores import price_to_earnings as pe_on_date
 from rankweave.operators.scores import screen_positive, stability_score
 from rankweave.operators.series import global_ordinal, growth
-from rankweave.session import cut_lineage
+from rankweave.session import cut_lineage, workspace
+from rankweave.sources.sinks import replace_table
 from rankweave.sources.tables import read_table
 
 KEY = "ticker_symbol"
@@ -124,15 +126,26 @@ def four_factor_from_scores(
     revenue_scores: DataFrame,
     fcf_scores: DataFrame,
     pe: DataFrame,
+    keep: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The four per-factor rank tables and their combination (sum of squared ranks)."""
-    screened = cut_lineage(screened_scores_of(return_scores, revenue_scores))
+    """The four per-factor rank tables and their combination (sum of squared ranks).
+
+    ``keep(df, name)`` materialises each score and rank table (default: a reliable
+    checkpoint); a job passes a writer so the tables double as side outputs.
+    """
+    keep = keep or (lambda df, name: cut_lineage(df))
+    rs = keep(return_scores, "return_scores")
+    rv = keep(revenue_scores, "revenue_scores")
+    screened = keep(screened_scores_of(rs, rv), "screened_scores")
     ranks = {
         "return_score_ranks": _ranked(screened, "sharpe_ratio", "sharpe_ratio_rank"),
         "revenue_score_ranks": _ranked(screened, "sharpe_rev_growth", "sharpe_revg_rank"),
-        "fcf_score_ranks": _ranked(cut_lineage(fcf_scores), "sharpe_fcfg", "sharpe_fcfg_rank"),
-        "price_to_earnings_ranks": _ranked(cut_lineage(pe), "price_to_deps", "price_to_deps_rank", descending=False),
+        "fcf_score_ranks": _ranked(keep(fcf_scores, "fcf_scores"), "sharpe_fcfg", "sharpe_fcfg_rank"),
+        "price_to_earnings_ranks": _ranked(
+            keep(pe, "price_to_earnings"), "price_to_deps", "price_to_deps_rank", descending=False
+        ),
     }
+    ranks = {name: keep(df, name) for name, df in ranks.items()}
     rank_cols = ["sharpe_ratio_rank", "sharpe_revg_rank", "sharpe_fcfg_rank", "price_to_deps_rank"]
     joined = join_ranks([r.select(KEY, c) for r, c in zip(ranks.values(), rank_cols)], KEY)
     result = joined.select(KEY, *rank_cols, rank_norm(rank_cols, root=False).alias("norm_rank"))
@@ -239,23 +252,40 @@ def price_to_earnings_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ranked(pe, "price_to_deps", "price_to_deps_rank", descending=False)
 
 
-def four_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Return, revenue and cash-flow stability ranks plus cheapest-P/E rank, combined."""
-    prices, revenue, fcf, eps = _inputs(spark, tables_dir, "eod_prices", "revenue", "fcf", "eps")
+def four_factor_ranking_of(prices: DataFrame, revenue: DataFrame, fcf: DataFrame, eps: DataFrame, keep=None, as_of=PE_AS_OF) -> DataFrame:
+    """Four-factor ranking over raw quotes and fundamentals (see ``four_factor_from_scores``)."""
     clean = clean_prices(prices)
     result, _ = four_factor_from_scores(
         return_scores_from_returns(returns_from_prices(clean)),
         revenue_scores_of(revenue),
         fcf_scores_of(fcf),
-        pe_on_date(clean, eps, PE_AS_OF),
+        pe_on_date(clean, eps, as_of),
+        keep,
     )
     return result
 
 
+def run_four_factor_ranking(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The ranking job: score and rank tables as side outputs, result ordered by norm_rank.
+
+    Every table is rewritten under ``out_dir`` (``<name>/``, result in ``norm_ranks/``),
+    replacing an earlier run; the written side outputs are also the lineage cuts the
+    ranking reads back, so a rerun after a stop rebuilds the same tables.
+    """
+    prices, revenue, fcf, eps = _inputs(spark, tables_dir, "eod_prices", "revenue", "fcf", "eps")
+    result = four_factor_ranking_of(prices, revenue, fcf, eps, keep=lambda df, name: replace_table(df, f"{out_dir}/{name}"))
+    return replace_table(result, f"{out_dir}/norm_ranks", order_by=["norm_rank", KEY])
+
+
+def four_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return, revenue and cash-flow stability ranks plus cheapest-P/E rank, combined."""
+    return run_four_factor_ranking(spark, tables_dir, workspace(spark, "four_factor_ranking"))
+
+
 def six_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four-factor ranks plus net-margin and EPS growth ranks, by sum of squares."""
     net_margin, eps = _inputs(spark, tables_dir, "net_margin", "eps")
-    four = cut_lineage(four_factor_ranking(spark, tables_dir))
+    four = cut_lineage(four_factor_ranking_of(*_inputs(spark, tables_dir, "eod_prices", "revenue", "fcf", "eps")))
     nm = _ranked(cut_lineage(net_margin_scores_of(net_margin)), "sharpe_nmg", "sharpe_nm_rank")
     de = _ranked(cut_lineage(eps_growth_scores_of(eps)), "sharpe_depsg", "sharpe_deps_rank")
     cols = ["sharpe_ratio_rank", "sharpe_revg_rank", "sharpe_fcfg_rank", "price_to_deps_rank", "sharpe_nm_rank", "sharpe_deps_rank"]
@@ -264,14 +294,20 @@ def six_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def two_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Return stability since 2011 and revenue-growth stability, as a Euclidean distance."""
+    """Return stability since 2011 and revenue-growth stability, as a Euclidean distance.
+
+    The result is written ordered by norm_rank under the session workspace,
+    replacing an earlier run, and read back.
+    """
     prices, revenue = _inputs(spark, tables_dir, "eod_prices", "revenue")
-    return two_factor_from_inputs(clean_prices(prices), revenue)
+    result = two_factor_from_inputs(clean_prices(prices), revenue)
+    return replace_table(result, workspace(spark, "two_factor_ranking", "norm_ranks"), order_by=["norm_rank", KEY])
 
 
 def ranking_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best tickers of the four-factor ranking, in order."""
-    board = leaderboard(four_factor_ranking(spark, tables_dir), "norm_rank", KEY, n=10)
+    inputs = _inputs(spark, tables_dir, "eod_prices", "revenue", "fcf", "eps")
+    board = leaderboard(four_factor_ranking_of(*inputs), "norm_rank", KEY, n=10)
     return board.select("position", KEY, "norm_rank")
 
 

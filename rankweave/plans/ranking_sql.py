@@ -223,3 +223,12 @@ LEFT JOIN return_scores a USING (ticker_symbol) LEFT JOIN revenue_scores b USING
 LEFT JOIN fcf_scores c USING (ticker_symbol) LEFT JOIN net_margin_scores d USING (ticker_symbol)
 LEFT JOIN eps_growth_scores e USING (ticker_symbol) LEFT JOIN pe f USING (ticker_symbol)"""
 )
+
+FUNDAMENTALS_LOAD = """
+SELECT ticker_symbol, period, metric, value FROM (
+  SELECT DISTINCT ticker_symbol, period, 'revenue' AS metric, revenue AS value FROM revenue
+  UNION ALL SELECT DISTINCT ticker_symbol, period, 'free_cash_flow', free_cash_flow FROM fcf
+  UNION ALL SELECT DISTINCT ticker_symbol, period, 'diluted_eps', diluted_eps FROM eps
+  UNION ALL SELECT DISTINCT ticker_symbol, period, 'basic_eps', basic_eps FROM eps
+  UNION ALL SELECT DISTINCT ticker_symbol, period, 'net_margin', net_margin FROM net_margin
+) WHERE regexp_full_match(period, '[0-9]{4}|TTM')"""

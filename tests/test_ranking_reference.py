@@ -34,6 +34,7 @@ CASES = [
     ("eps_ttm_snapshot", S.EPS_TTM_SNAPSHOT, ["ticker_symbol"]),
     ("series_ordinal", S.SERIES_ORDINAL, ["ticker_symbol", "eod_date"]),
 ]
+FUNDAMENTALS = [("fundamentals_load", S.FUNDAMENTALS_LOAD, ["ticker_symbol", "period", "metric"])]
 
 
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
@@ -41,3 +42,12 @@ CASES = [
 def test_matches_reference(spark, data_root, name, sql, key, dataset):
     tables = f"{data_root}/{dataset}"
     assert_same_rows(getattr(R, name)(spark, tables), tables, sql, key=key)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_fundamentals_load(spark, data_root, dataset):
+    from rankweave.plans import fundamentals
+
+    tables = f"{data_root}/{dataset}"
+    name, sql, key = FUNDAMENTALS[0]
+    assert_same_rows(fundamentals.fundamentals_load(spark, tables), tables, sql, key=key)
