@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankweave.session import workspace
@@ -30,18 +30,24 @@ def duplicate_keys(df: DataFrame, key: str, value: str) -> DataFrame:
     return agg.where((F.col("row_count") > 1) | F.col(key).isNull())
 
 
-def check_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split distinct rows into accepted (unique non-null key) and rejected, with a reason.
+def check_keys(df: DataFrame, key: str, value: str) -> tuple[DataFrame, DataFrame]:
+    """Split distinct (key, value) rows into accepted (unique non-null key) and rejected.
 
-    Every row of a repeated key is rejected; none wins.
+    Every row of a repeated key is rejected; none wins. The accepted side needs no
+    join: a key with exactly one distinct row is that row, so ``count`` and ``max``
+    per key (both partial aggregates) rebuild it. Only the rejected side joins the
+    rows back to their repeated keys; null keys are rejected without any grouping,
+    so a flood of nulls never lands in one task.
     """
-    distinct = df.distinct()
-    n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    tagged = distinct.withColumn(
-        "reason",
-        F.when(F.col(key).isNull(), F.lit("null_key")).when(n > 1, F.lit("repeated_key")),
+    distinct = df.select(key, value).distinct()
+    nonnull = distinct.where(F.col(key).isNotNull())
+    per_key = nonnull.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max(value).alias("_v"))
+    accepted = per_key.where(F.col("_n") == 1).select(key, F.col("_v").alias(value))
+    repeated = per_key.where(F.col("_n") > 1).select(key)
+    rejected = nonnull.join(repeated, key, "left_semi").withColumn("reason", F.lit("repeated_key")).unionByName(
+        distinct.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
     )
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+    return accepted, rejected
 
 
 def kv_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +71,7 @@ def kv_load_with_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     name reads one file's row groups; rejects go to a side table with the reason.
     """
     pairs = read_table(spark, tables_dir, "kv_pairs").select("name", "i")
-    accepted, rejected = check_keys(pairs, "name")
+    accepted, rejected = check_keys(pairs, "name", "i")
     out = workspace(spark, "kv_load_with_key_check")
     replace_table(rejected, f"{out}/rejects")
     return replace_table(accepted, f"{out}/table", order_by=["name"])
