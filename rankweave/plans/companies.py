@@ -9,7 +9,7 @@ from rankweave.functions.csv import csv_line
 from rankweave.operators.documents import FLAT_COLUMNS, flatten_funding, latest_successful, parse_documents
 from rankweave.operators.latest import in_utc_date, latest_per_key
 from rankweave.operators.series import with_previous
-from rankweave.session import cut_lineage, workspace
+from rankweave.session import cut_lineage, job_dir
 from rankweave.sources.delimited import COMMA, records, split_fields
 from rankweave.sources.sinks import replace_table, write_lines
 from rankweave.sources.tables import read_table
@@ -68,7 +68,7 @@ def company_docs_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     replacement by later fetches and idempotence.
     """
     docs = _docs(spark, tables_dir)
-    table_dir = workspace(spark, "company_docs_current", "table")
+    table_dir = job_dir(spark, "company_docs_current", tables_dir, "table")
     bounds = docs.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
     if bounds.lo is None:
         return upsert_current(spark, table_dir, docs, first=True)
@@ -182,7 +182,7 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     records outside quotes. A null written bare reads back as ''.
     """
     rounds = funding_rounds(spark, tables_dir)
-    path = workspace(spark, "csv_round_trip", "lines")
+    path = job_dir(spark, "csv_round_trip", tables_dir, "lines")
     line = csv_line(["url", "round_index", *FLAT_COLUMNS])
     write_lines(rounds.select(line.alias("line")), "line", path)
     files = spark.read.text(path, wholetext=True).select(

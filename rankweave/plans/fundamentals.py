@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankweave.session import workspace
+from rankweave.session import job_dir
 from rankweave.sources.sinks import replace_table
 from rankweave.sources.tables import read_table
 
@@ -48,6 +48,6 @@ def fundamentals_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated long fundamentals table, written partitioned by metric; bad periods quarantined."""
     tables = {name: read_table(spark, tables_dir, name) for name in ("revenue", "fcf", "eps", "net_margin")}
     good, bad = long_fundamentals(tables)
-    out = workspace(spark, "fundamentals_load")
+    out = job_dir(spark, "fundamentals_load", tables_dir)
     replace_table(bad, f"{out}/quarantine")
     return replace_table(good, f"{out}/long", partition_by=["metric"], sort_by=["ticker_symbol", "period"])

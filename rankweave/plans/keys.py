@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankweave.session import workspace
+from rankweave.session import job_dir
 from rankweave.sources.sinks import replace_table
 from rankweave.sources.tables import read_table
 
@@ -72,6 +72,6 @@ def kv_load_with_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pairs = read_table(spark, tables_dir, "kv_pairs").select("name", "i")
     accepted, rejected = check_keys(pairs, "name", "i")
-    out = workspace(spark, "kv_load_with_key_check")
+    out = job_dir(spark, "kv_load_with_key_check", tables_dir)
     replace_table(rejected, f"{out}/rejects")
     return replace_table(accepted, f"{out}/table", order_by=["name"])

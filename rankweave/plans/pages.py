@@ -14,7 +14,7 @@ from rankweave.functions.csv import csv_line
 from rankweave.functions.html import LISTING_TABLE, PROFILE_COLUMN, extract_items
 from rankweave.operators.documents import FLAT_COLUMNS
 from rankweave.plans.companies import funding_rounds_of
-from rankweave.session import cut_lineage, workspace
+from rankweave.session import cut_lineage, job_dir
 from rankweave.sources.sinks import replace_table, write_lines
 from rankweave.sources.tables import read_table
 
@@ -146,4 +146,4 @@ def funding_export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
 
 def funding_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole extraction job into this session's workspace and return its rows."""
-    return funding_export(spark, tables_dir, workspace(spark, "funding_table_export"))
+    return funding_export(spark, tables_dir, job_dir(spark, "funding_table_export", tables_dir))

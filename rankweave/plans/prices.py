@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rankweave.functions.formats import format_columns
 from rankweave.operators.latest import latest_per_key, utc_midnight_micros
 from rankweave.plans.ranking import KEY, clean_prices
-from rankweave.session import cut_lineage, workspace
+from rankweave.session import cut_lineage, job_dir
 from rankweave.sources.sinks import replace_table, write_quoted_csv
 from rankweave.sources.tables import EOD_PRICES, read_table
 
@@ -55,7 +55,7 @@ def load_clean_prices(spark: SparkSession, source: str, out_dir: str) -> DataFra
 def eod_price_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean daily price table, one row per ticker and date, unusable quotes quarantined."""
     source = f"{tables_dir.rstrip('/')}/eod_prices.parquet"
-    return load_clean_prices(spark, source, workspace(spark, "eod_price_load"))
+    return load_clean_prices(spark, source, job_dir(spark, "eod_price_load", tables_dir))
 
 
 def merge_latest(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def eod_price_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the table from quotes loaded before the split, then merge the rest in place."""
     raw = read_table(spark, tables_dir, "eod_prices")
     split = F.unix_micros(F.col("loaded_at")) < F.lit(utc_midnight_micros_literal(UPSERT_SPLIT))
-    table_dir = workspace(spark, "eod_price_upsert", "prices")
+    table_dir = job_dir(spark, "eod_price_upsert", tables_dir, "prices")
     initial = clean_prices(raw.where(split)).withColumn("eod_month", F.trunc("eod_date", "month"))
     replace_table(initial, table_dir, partition_by=["eod_month"], sort_by=[KEY, "eod_date"])
     return merge_latest(spark, table_dir, raw.where(~split))
@@ -144,5 +144,5 @@ def export_prices_formatted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export clean prices as a quoted delimited file with a header; returns the text rows."""
     text = formatted_prices(clean_prices(read_table(spark, tables_dir, "eod_prices")))
     text = cut_lineage(text)
-    write_quoted_csv(text, workspace(spark, "export_prices_formatted", "csv"), header=True)
+    write_quoted_csv(text, job_dir(spark, "export_prices_formatted", tables_dir, "csv"), header=True)
     return text

@@ -26,7 +26,7 @@ from rankweave.operators.ranking import join_ranks, leaderboard, rank_by, rank_n
 from rankweave.operators.scores import price_to_earnings as pe_on_date
 from rankweave.operators.scores import screen_positive, stability_score
 from rankweave.operators.series import global_ordinal, growth
-from rankweave.session import cut_lineage, workspace
+from rankweave.session import cut_lineage, job_dir, run_concurrently
 from rankweave.sources.sinks import replace_table
 from rankweave.sources.tables import read_table
 
@@ -134,18 +134,23 @@ def four_factor_from_scores(
     checkpoint); a job passes a writer so the tables double as side outputs.
     """
     keep = keep or (lambda df, name: cut_lineage(df))
-    rs = keep(return_scores, "return_scores")
-    rv = keep(revenue_scores, "revenue_scores")
+    rs, rv, fs, ps = run_concurrently([
+        lambda: keep(return_scores, "return_scores"),
+        lambda: keep(revenue_scores, "revenue_scores"),
+        lambda: keep(fcf_scores, "fcf_scores"),
+        lambda: keep(pe, "price_to_earnings"),
+    ])
     screened = keep(screened_scores_of(rs, rv), "screened_scores")
-    ranks = {
-        "return_score_ranks": _ranked(screened, "sharpe_ratio", "sharpe_ratio_rank"),
-        "revenue_score_ranks": _ranked(screened, "sharpe_rev_growth", "sharpe_revg_rank"),
-        "fcf_score_ranks": _ranked(keep(fcf_scores, "fcf_scores"), "sharpe_fcfg", "sharpe_fcfg_rank"),
-        "price_to_earnings_ranks": _ranked(
-            keep(pe, "price_to_earnings"), "price_to_deps", "price_to_deps_rank", descending=False
-        ),
-    }
-    ranks = {name: keep(df, name) for name, df in ranks.items()}
+    specs = [
+        ("return_score_ranks", screened, "sharpe_ratio", "sharpe_ratio_rank", True),
+        ("revenue_score_ranks", screened, "sharpe_rev_growth", "sharpe_revg_rank", True),
+        ("fcf_score_ranks", fs, "sharpe_fcfg", "sharpe_fcfg_rank", True),
+        ("price_to_earnings_ranks", ps, "price_to_deps", "price_to_deps_rank", False),
+    ]
+    tables = run_concurrently([
+        (lambda n=n, df=df, sc=sc, rc=rc, d=d: keep(_ranked(df, sc, rc, descending=d), n)) for n, df, sc, rc, d in specs
+    ])
+    ranks = dict(zip([s[0] for s in specs], tables))
     rank_cols = ["sharpe_ratio_rank", "sharpe_revg_rank", "sharpe_fcfg_rank", "price_to_deps_rank"]
     joined = join_ranks([r.select(KEY, c) for r, c in zip(ranks.values(), rank_cols)], KEY)
     result = joined.select(KEY, *rank_cols, rank_norm(rank_cols, root=False).alias("norm_rank"))
@@ -279,15 +284,17 @@ def run_four_factor_ranking(spark: SparkSession, tables_dir: str, out_dir: str)
 
 def four_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return, revenue and cash-flow stability ranks plus cheapest-P/E rank, combined."""
-    return run_four_factor_ranking(spark, tables_dir, workspace(spark, "four_factor_ranking"))
+    return run_four_factor_ranking(spark, tables_dir, job_dir(spark, "four_factor_ranking", tables_dir))
 
 
 def six_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four-factor ranks plus net-margin and EPS growth ranks, by sum of squares."""
     net_margin, eps = _inputs(spark, tables_dir, "net_margin", "eps")
-    four = cut_lineage(four_factor_ranking_of(*_inputs(spark, tables_dir, "eod_prices", "revenue", "fcf", "eps")))
-    nm = _ranked(cut_lineage(net_margin_scores_of(net_margin)), "sharpe_nmg", "sharpe_nm_rank")
-    de = _ranked(cut_lineage(eps_growth_scores_of(eps)), "sharpe_depsg", "sharpe_deps_rank")
+    four, nm, de = run_concurrently([
+        lambda: cut_lineage(four_factor_ranking_of(*_inputs(spark, tables_dir, "eod_prices", "revenue", "fcf", "eps"))),
+        lambda: cut_lineage(_ranked(cut_lineage(net_margin_scores_of(net_margin)), "sharpe_nmg", "sharpe_nm_rank")),
+        lambda: cut_lineage(_ranked(cut_lineage(eps_growth_scores_of(eps)), "sharpe_depsg", "sharpe_deps_rank")),
+    ])
     cols = ["sharpe_ratio_rank", "sharpe_revg_rank", "sharpe_fcfg_rank", "price_to_deps_rank", "sharpe_nm_rank", "sharpe_deps_rank"]
     joined = join_ranks([four.drop("norm_rank"), nm.select(KEY, "sharpe_nm_rank"), de.select(KEY, "sharpe_deps_rank")], KEY)
     return joined.select(KEY, *cols, rank_norm(cols, root=False).alias("norm_rank"))
@@ -301,7 +308,7 @@ def two_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     prices, revenue = _inputs(spark, tables_dir, "eod_prices", "revenue")
     result = two_factor_from_inputs(clean_prices(prices), revenue)
-    return replace_table(result, workspace(spark, "two_factor_ranking", "norm_ranks"), order_by=["norm_rank", KEY])
+    return replace_table(result, job_dir(spark, "two_factor_ranking", tables_dir, "norm_ranks"), order_by=["norm_rank", KEY])
 
 
 def ranking_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,21 +398,28 @@ def monthly_ranking_rebalance(spark: SparkSession, tables_dir: str) -> DataFrame
     clean = latest_per_key(visible, ["as_of", KEY, "eod_date"], ["loaded_at"], ["close", "adj_close", "volume"])
     rs = return_scores_from_returns(returns_from_prices(clean, ("as_of",)), extra_keys=("as_of",))
     rev = revenue_scores_of(revenue)
-    screened = cut_lineage(
+    screened_plan = (
         rs.join(rev, KEY).where((F.col("sharpe_ratio") > 0) & (F.col("sharpe_rev_growth") > 0))
         .select("as_of", KEY, "sharpe_ratio", "sharpe_rev_growth")
     )
     e = eps.where((F.col("period") == TTM) & (F.col("diluted_eps") > 0)).select(KEY, "diluted_eps").distinct()
-    pe = cut_lineage(
+    pe_plan = (
         clean.where(F.col("eod_date") == F.col("as_of"))
         .join(e, KEY)
         .select("as_of", KEY, (F.col("close") / F.col("diluted_eps")).alias("price_to_deps"))
     )
-    fcf_ranks = _ranked(cut_lineage(fcf_scores_of(fcf)), "sharpe_fcfg", "sharpe_fcfg_rank")
+    screened, pe, fcf_pop = run_concurrently([
+        lambda: cut_lineage(screened_plan),
+        lambda: cut_lineage(pe_plan),
+        lambda: cut_lineage(fcf_scores_of(fcf)),
+    ])
     by = ("as_of",)
-    r1 = _ranked(screened, "sharpe_ratio", "sharpe_ratio_rank", by=by)
-    r2 = _ranked(screened, "sharpe_rev_growth", "sharpe_revg_rank", by=by)
-    r4 = _ranked(pe, "price_to_deps", "price_to_deps_rank", descending=False, by=by)
+    r1, r2, r4, fcf_ranks = run_concurrently([
+        lambda: cut_lineage(_ranked(screened, "sharpe_ratio", "sharpe_ratio_rank", by=by)),
+        lambda: cut_lineage(_ranked(screened, "sharpe_rev_growth", "sharpe_revg_rank", by=by)),
+        lambda: cut_lineage(_ranked(pe, "price_to_deps", "price_to_deps_rank", descending=False, by=by)),
+        lambda: cut_lineage(_ranked(fcf_pop, "sharpe_fcfg", "sharpe_fcfg_rank")),
+    ])
     joined = (
         r1.select("as_of", KEY, "sharpe_ratio_rank")
         .join(r2.select("as_of", KEY, "sharpe_revg_rank"), ["as_of", KEY])

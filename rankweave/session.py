@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +35,16 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "rankweave", *parts])
 
 
+def job_dir(spark: SparkSession, job: str, tables_dir: str, *parts: str) -> str:
+    """The output folder of ``job`` run over ``tables_dir``.
+
+    Stable for the same input, so a rerun replaces its earlier output, and distinct
+    for different inputs, so runs over other tables never overwrite each other.
+    """
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return workspace(spark, job, tag, *parts)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and return the re-read plan.
 
@@ -41,3 +54,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(tasks: list[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Run independent Spark actions from parallel threads; results in task order.
+
+    Independent branches of a job (for example one score table per factor) then
+    share the cluster instead of waiting for each other; each branch is still an
+    ordinary Spark job with its own stages.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
