@@ -29,12 +29,12 @@ def test_matches_reference(spark, data_root, fn, sql, key, dataset):
 
 
 def test_upsert_is_idempotent(spark, sf001):
-    from rankweave.session import workspace
+    from rankweave.session import job_dir
     from rankweave.sources.tables import read_table
 
     first = sorted(map(tuple, P.eod_price_upsert(spark, sf001).collect()))
     raw = read_table(spark, sf001, "eod_prices")
-    again = P.merge_latest(spark, workspace(spark, "eod_price_upsert", "prices"), raw)
+    again = P.merge_latest(spark, job_dir(spark, "eod_price_upsert", sf001, "prices"), raw)
     assert sorted(map(tuple, again.collect())) == first
 
 
