@@ -10,7 +10,7 @@ from rankweave.operators.documents import FLAT_COLUMNS, flatten_funding, latest_
 from rankweave.operators.latest import in_utc_date, latest_per_key
 from rankweave.operators.series import with_previous
 from rankweave.session import cut_lineage, job_dir
-from rankweave.sources.delimited import COMMA, records, split_fields
+from rankweave.sources.delimited import COMMA, read_text_files, records, split_fields
 from rankweave.sources.sinks import replace_table, write_lines
 from rankweave.sources.tables import read_table
 
@@ -185,9 +185,7 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = job_dir(spark, "csv_round_trip", tables_dir, "lines")
     line = csv_line(["url", "round_index", *FLAT_COLUMNS])
     write_lines(rounds.select(line.alias("line")), "line", path)
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value").alias("content")
-    )
+    files = read_text_files(spark, path)
     recs = records(files, COMMA, keep=("path",))
     f = split_fields(F.col("record"), COMMA)
     names = ["url", "round_index", *FLAT_COLUMNS]

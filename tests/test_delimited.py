@@ -186,3 +186,22 @@ def test_csv_line_nulls_bare(spark):
     df = spark.createDataFrame([("Foo", None, "Bar", "b\"az", "")], "a string, b string, c string, d string, e string")
     line = df.select(csv_line(["a", "b", "c", "d", "e"]).alias("l")).first().l
     assert line == '"Foo",,"Bar","b""az",""'
+
+
+def test_read_delimited_from_files(spark, scratch):
+    from rankweave.sources.delimited import read_csv, read_delimited
+
+    # Made-up file contents: a preamble, quoted separators, a doubled quote, a CRLF
+    # line and an unclosed quote.
+    lines = ["# preamble", "# columns", 'a,"b,b",c', '"x""y",,z\r', '"open,1,2']
+    path = f"{scratch}/plain"
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(path)
+    rows = sorted(tuple(r)[1:] for r in read_delimited(spark, path, ["f1", "f2", "f3"], skip_lines=2).collect())
+    assert rows == [(3, "a", "b,b", "c"), (4, 'x"y', "", "z")]
+    multi = f"{scratch}/multi"
+    text = 'name,address\n"A","1 St.\nSuite 2"\n"B","3 Rd."'
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(multi)
+    recs = sorted(tuple(r)[1:] for r in read_delimited(spark, multi, ["name", "address"], multiline=True, header=True).collect())
+    assert recs == [(1, "A", "1 St.\nSuite 2"), (2, "B", "3 Rd.")]
+    native = read_csv(spark, multi, "name string, address string", multiline=True, header=True).collect()
+    assert sorted(tuple(r) for r in native) == [("A", "1 St.\nSuite 2"), ("B", "3 Rd.")]
