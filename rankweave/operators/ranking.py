@@ -171,6 +171,24 @@ def join_ranks(tables: Sequence[DataFrame], key: str) -> DataFrame:
     return functools.reduce(lambda a, b: a.join(b, key, "inner"), tables)
 
 
+def composite_ranking(
+    factors: Sequence[tuple[DataFrame, str, str, bool]],
+    key: str,
+    root: bool,
+    out: str = "norm_rank",
+) -> DataFrame:
+    """Rank each factor in its own population, keep keys ranked in all, combine ranks.
+
+    ``factors`` holds ``(scores, score column, rank column, descending)``; each
+    scores table has one row per key. The result has the key, every rank column and
+    ``out``: the Euclidean length of the rank vector (``root``) or the plain sum of
+    squared ranks.
+    """
+    ranked = [rank_by(df.select(key, score), score, key, rank_col, descending).select(key, rank_col) for df, score, rank_col, descending in factors]
+    rank_cols = [rank_col for _, _, rank_col, _ in factors]
+    return join_ranks(ranked, key).select(key, *rank_cols, rank_norm(rank_cols, root).alias(out))
+
+
 def leaderboard(df: DataFrame, score: str, key: str, n: int | None = None, position: str = "position") -> DataFrame:
     """Rows ordered by ``score`` ascending, then ``key``; the first ``n`` with a 1-based position.
 

@@ -152,3 +152,17 @@ def test_quantile_contracts(spark, sf001):
         assert r.n == len(xs) and r.p05 <= r.p50
         for q, v in ((0.05, r.p05), (0.5, r.p50)):
             assert (xs < v).sum() <= q * r.n + 0.01 * r.n and (xs <= v).sum() >= q * r.n - 0.01 * r.n
+
+
+def test_composite_ranking_reproduces_two_factor(spark, sf001):
+    from rankweave.operators.ranking import composite_ranking
+
+    prices = R.clean_prices(R.read_table(spark, sf001, "eod_prices")).where(F.col("eod_date") > F.lit(R.TWO_FACTOR_CUTOFF))
+    rs = R.return_scores_from_returns(R.returns_from_prices(prices))
+    screened = R.screened_scores_of(rs, R.revenue_scores_of(R.read_table(spark, sf001, "revenue")))
+    combined = composite_ranking(
+        [(screened, "sharpe_ratio", "r1", True), (screened, "sharpe_rev_growth", "r2", True)], "ticker_symbol", root=True
+    )
+    got = sorted((r.ticker_symbol, r.norm_rank) for r in combined.collect())
+    expected = sorted((r.ticker_symbol, r.norm_rank) for r in R.two_factor_ranking(spark, sf001).collect())
+    assert got == expected
