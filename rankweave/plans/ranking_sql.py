@@ -232,3 +232,99 @@ SELECT ticker_symbol, period, metric, value FROM (
   UNION ALL SELECT DISTINCT ticker_symbol, period, 'basic_eps', basic_eps FROM eps
   UNION ALL SELECT DISTINCT ticker_symbol, period, 'net_margin', net_margin FROM net_margin
 ) WHERE regexp_full_match(period, '[0-9]{4}|TTM')"""
+
+MONTH_ENDS_CTE = """month_ends AS (
+  SELECT max(eod_date) AS as_of FROM clean
+  WHERE eod_date BETWEEN DATE '2012-01-01' AND DATE '2012-12-31'
+  GROUP BY month(eod_date)
+)"""
+
+PE_RANK_HISTORY = "WITH " + CLEAN_PRICES_CTE + ",\n" + MONTH_ENDS_CTE + """,
+pe AS (
+  SELECT m.as_of, c.ticker_symbol, c.close / e.diluted_eps AS price_to_deps
+  FROM month_ends m JOIN clean c ON c.eod_date = m.as_of
+  JOIN (SELECT DISTINCT ticker_symbol, diluted_eps FROM eps WHERE period = 'TTM' AND diluted_eps > 0) e
+    ON c.ticker_symbol = e.ticker_symbol
+)
+SELECT as_of, ticker_symbol, price_to_deps,
+       CAST(row_number() OVER (PARTITION BY as_of ORDER BY round(price_to_deps, 9) ASC NULLS LAST, ticker_symbol)
+            AS BIGINT) AS price_to_deps_rank
+FROM pe"""
+
+RANKING_BY_CUTOFF_YEAR = "WITH " + CLEAN_PRICES_CTE + ",\n" + REVENUE_SCORES_CTE + """,
+cutoffs AS (SELECT make_date(y, 1, 1) AS cutoff FROM range(2006, 2013) t(y)),
+tagged AS (SELECT k.cutoff, c.* FROM cutoffs k JOIN clean c ON c.eod_date > k.cutoff),
+numbered AS (
+  SELECT cutoff, ticker_symbol, eod_date, adj_close,
+         row_number() OVER (PARTITION BY cutoff, ticker_symbol ORDER BY eod_date) AS idx
+  FROM tagged
+),
+returns AS (
+  SELECT c.cutoff, c.ticker_symbol,
+         CASE WHEN p.adj_close = 0 THEN NULL ELSE (c.adj_close - p.adj_close) / p.adj_close END AS day_change
+  FROM numbered c JOIN numbered p
+    ON c.cutoff = p.cutoff AND c.ticker_symbol = p.ticker_symbol AND c.idx = p.idx + 1
+),
+scores AS (
+  SELECT cutoff, ticker_symbol,
+         CASE WHEN stddev_pop(day_change) = 0 THEN NULL ELSE avg(day_change) / stddev_pop(day_change) END AS sharpe_ratio
+  FROM returns GROUP BY cutoff, ticker_symbol
+),
+screened AS (
+  SELECT s.cutoff, s.ticker_symbol, s.sharpe_ratio, v.sharpe_rev_growth
+  FROM scores s JOIN revenue_scores v ON s.ticker_symbol = v.ticker_symbol
+  WHERE s.sharpe_ratio > 0 AND v.sharpe_rev_growth > 0
+),
+ranked AS (
+  SELECT cutoff, ticker_symbol,
+         row_number() OVER (PARTITION BY cutoff ORDER BY round(sharpe_ratio, 9) DESC NULLS LAST, ticker_symbol) AS r1,
+         row_number() OVER (PARTITION BY cutoff ORDER BY round(sharpe_rev_growth, 9) DESC NULLS LAST, ticker_symbol) AS r2
+  FROM screened
+)
+SELECT cutoff, ticker_symbol, sqrt(CAST(r1 * r1 + r2 * r2 AS DOUBLE)) AS norm_rank FROM ranked"""
+
+MONTHLY_RANKING_REBALANCE = "WITH " + CLEAN_PRICES_CTE + ",\n" + MONTH_ENDS_CTE + ",\n" + REVENUE_SCORES_CTE + ",\n" + FCF_SCORES_CTE + """,
+visible AS (
+  SELECT m.as_of, p.* FROM month_ends m JOIN eod_prices p
+    ON p.eod_date <= m.as_of AND p.loaded_at < timezone('UTC', CAST(m.as_of + 1 AS TIMESTAMP))
+),
+pit AS (
+  SELECT * FROM visible
+  QUALIFY row_number() OVER (PARTITION BY as_of, ticker_symbol, eod_date ORDER BY loaded_at DESC) = 1
+),
+numbered AS (
+  SELECT as_of, ticker_symbol, eod_date, adj_close,
+         row_number() OVER (PARTITION BY as_of, ticker_symbol ORDER BY eod_date) AS idx
+  FROM pit
+),
+returns AS (
+  SELECT c.as_of, c.ticker_symbol,
+         CASE WHEN p.adj_close = 0 THEN NULL ELSE (c.adj_close - p.adj_close) / p.adj_close END AS day_change
+  FROM numbered c JOIN numbered p ON c.as_of = p.as_of AND c.ticker_symbol = p.ticker_symbol AND c.idx = p.idx + 1
+),
+scores AS (
+  SELECT as_of, ticker_symbol,
+         CASE WHEN stddev_pop(day_change) = 0 THEN NULL ELSE avg(day_change) / stddev_pop(day_change) END AS sharpe_ratio
+  FROM returns GROUP BY as_of, ticker_symbol
+),
+screened AS (
+  SELECT s.as_of, s.ticker_symbol, s.sharpe_ratio, v.sharpe_rev_growth
+  FROM scores s JOIN revenue_scores v ON s.ticker_symbol = v.ticker_symbol
+  WHERE s.sharpe_ratio > 0 AND v.sharpe_rev_growth > 0
+),
+pe AS (
+  SELECT p.as_of, p.ticker_symbol, p.close / e.diluted_eps AS price_to_deps
+  FROM pit p JOIN (SELECT DISTINCT ticker_symbol, diluted_eps FROM eps WHERE period = 'TTM' AND diluted_eps > 0) e
+    ON p.ticker_symbol = e.ticker_symbol
+  WHERE p.eod_date = p.as_of
+),
+r1 AS (SELECT as_of, ticker_symbol, row_number() OVER (PARTITION BY as_of ORDER BY round(sharpe_ratio, 9) DESC NULLS LAST, ticker_symbol) AS sharpe_ratio_rank FROM screened),
+r2 AS (SELECT as_of, ticker_symbol, row_number() OVER (PARTITION BY as_of ORDER BY round(sharpe_rev_growth, 9) DESC NULLS LAST, ticker_symbol) AS sharpe_revg_rank FROM screened),
+r3 AS (SELECT ticker_symbol, row_number() OVER (ORDER BY round(sharpe_fcfg, 9) DESC NULLS LAST, ticker_symbol) AS sharpe_fcfg_rank FROM fcf_scores),
+r4 AS (SELECT as_of, ticker_symbol, row_number() OVER (PARTITION BY as_of ORDER BY round(price_to_deps, 9) ASC NULLS LAST, ticker_symbol) AS price_to_deps_rank FROM pe)
+SELECT r1.as_of, r1.ticker_symbol,
+       CAST(sharpe_ratio_rank AS BIGINT) AS sharpe_ratio_rank, CAST(sharpe_revg_rank AS BIGINT) AS sharpe_revg_rank,
+       CAST(sharpe_fcfg_rank AS BIGINT) AS sharpe_fcfg_rank, CAST(price_to_deps_rank AS BIGINT) AS price_to_deps_rank,
+       CAST(sharpe_ratio_rank * sharpe_ratio_rank + sharpe_revg_rank * sharpe_revg_rank
+            + sharpe_fcfg_rank * sharpe_fcfg_rank + price_to_deps_rank * price_to_deps_rank AS DOUBLE) AS norm_rank
+FROM r1 JOIN r2 USING (as_of, ticker_symbol) JOIN r3 USING (ticker_symbol) JOIN r4 USING (as_of, ticker_symbol)"""

@@ -33,6 +33,9 @@ CASES = [
     ("prices_on_date", S.PRICES_ON_DATE, ["ticker_symbol"]),
     ("eps_ttm_snapshot", S.EPS_TTM_SNAPSHOT, ["ticker_symbol"]),
     ("series_ordinal", S.SERIES_ORDINAL, ["ticker_symbol", "eod_date"]),
+    ("pe_rank_history", S.PE_RANK_HISTORY, ["as_of", "ticker_symbol"]),
+    ("ranking_by_cutoff_year", S.RANKING_BY_CUTOFF_YEAR, ["cutoff", "ticker_symbol"]),
+    ("monthly_ranking_rebalance", S.MONTHLY_RANKING_REBALANCE, ["as_of", "ticker_symbol"]),
 ]
 FUNDAMENTALS = [("fundamentals_load", S.FUNDAMENTALS_LOAD, ["ticker_symbol", "period", "metric"])]
 
