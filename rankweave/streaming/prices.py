@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rankweave.operators.latest import latest_per_key
 from rankweave.plans.ranking import KEY, return_scores_from_returns, returns_from_prices
 from rankweave.sources.tables import EOD_PRICES
-from rankweave.streaming.versioned import read_latest_groups, read_latest_rows, write_batch
+from rankweave.streaming.versioned import bucket_of, read_latest_groups, read_latest_rows, write_batch
 
 PRICE_COLUMNS = [KEY, "eod_date", "close", "adj_close", "volume", "loaded_at"]
 
@@ -37,27 +37,38 @@ def quote_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     )
 
 
-def _append_clean(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+# Default number of hash buckets of the clean log; a batch re-reads only the
+# buckets of its tickers. Raise it with the number of tickers (and files) per batch.
+BUCKETS = 16
+
+
+def _append_clean(batch: DataFrame, out_dir: str, batch_id: int, buckets: int) -> DataFrame:
     latest = latest_per_key(batch, [KEY, "eod_date"], ["loaded_at"], ["close", "adj_close", "volume"])
-    write_batch(latest.select(*PRICE_COLUMNS), f"{out_dir}/clean_log", batch_id)
+    write_batch(latest.select(*PRICE_COLUMNS), f"{out_dir}/clean_log", batch_id, bucket_key=KEY, buckets=buckets)
     return latest
 
 
-def resolved_clean(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The clean table: latest-loaded row per (ticker, date) over the whole log."""
-    return read_latest_rows(spark, f"{out_dir}/clean_log", [KEY, "eod_date"], ["loaded_at"], EOD_PRICES)
+def resolved_clean(spark: SparkSession, out_dir: str, hit: list[int] | None = None, buckets: int = BUCKETS) -> DataFrame | None:
+    """The clean table: latest-loaded row per (ticker, date) over the whole log.
+
+    ``hit`` limits it to the tickers hashing into those of the log's ``buckets``.
+    """
+    wanted = list(range(buckets)) if hit is None else hit
+    return read_latest_rows(spark, f"{out_dir}/clean_log", [KEY, "eod_date"], ["loaded_at"], EOD_PRICES, wanted)
 
 
-def _process(out_dir: str, with_returns: bool, with_scores: bool):
+def _process(out_dir: str, with_returns: bool, with_scores: bool, buckets: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            _append_clean(batch, out_dir, batch_id)
+            _append_clean(batch, out_dir, batch_id, buckets)
             if not (with_returns or with_scores):
                 return
             touched = batch.select(KEY).distinct()
-            clean = resolved_clean(spark, out_dir).join(touched, KEY, "left_semi")
+            # At most BUCKETS small ints reach the driver: the buckets to re-read.
+            hit = sorted(r[0] for r in touched.select(bucket_of(KEY, buckets)).distinct().collect())
+            clean = resolved_clean(spark, out_dir, hit, buckets).join(touched, KEY, "left_semi")
             returns = returns_from_prices(clean).persist()
             try:
                 if with_returns:
@@ -80,6 +91,7 @@ def run_quote_stream(
     with_returns: bool = False,
     with_scores: bool = False,
     max_files_per_trigger: int = 1,
+    buckets: int = BUCKETS,
 ) -> None:
     """Process every file available in ``landing_dir`` and stop (``availableNow``).
 
@@ -88,7 +100,7 @@ def run_quote_stream(
     """
     query = (
         quote_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(_process(out_dir, with_returns, with_scores))
+        .writeStream.foreachBatch(_process(out_dir, with_returns, with_scores, buckets))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -96,8 +108,9 @@ def run_quote_stream(
     query.awaitTermination()
 
 
-def streamed_clean_prices(spark: SparkSession, out_dir: str) -> DataFrame:
-    return resolved_clean(spark, out_dir).select(*PRICE_COLUMNS)
+def streamed_clean_prices(spark: SparkSession, out_dir: str, buckets: int = BUCKETS) -> DataFrame:
+    """The clean price table kept by the stream: latest-loaded row per (ticker, date)."""
+    return resolved_clean(spark, out_dir, buckets=buckets).select(*PRICE_COLUMNS)
 
 
 def streamed_returns(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -26,29 +26,66 @@ from rankweave.operators.latest import latest_per_key
 BATCH = "batch_id"
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one batch's rows; a replay of the same batch id replaces them."""
-    df.write.mode("overwrite").parquet(f"{table_dir}/{BATCH}={batch_id}")
+BUCKET = "bucket"
 
 
-def read_log(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
-    """All batches of a log (with their ``batch_id``), or None when nothing was written."""
+def bucket_of(key: str, buckets: int) -> Column:
+    """Hash bucket of a key column, the partition column of bucketed logs."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, bucket_key: str | None = None, buckets: int = 64) -> None:
+    """Write one batch's rows; a replay of the same batch id replaces them.
+
+    With ``bucket_key`` the rows are partitioned by a hash bucket of that key, so a
+    later reader that needs only some keys lists and reads only their buckets.
+    """
+    if bucket_key is None:
+        df.write.mode("overwrite").parquet(f"{table_dir}/{BATCH}={batch_id}")
+        return
+    (
+        df.withColumn(BUCKET, bucket_of(bucket_key, buckets))
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .partitionBy(BUCKET)
+        .parquet(f"{table_dir}/{BATCH}={batch_id}")
+    )
+
+
+def read_log(spark: SparkSession, table_dir: str, schema: str | None = None, bucketed: bool = False) -> DataFrame | None:
+    """All batches of a log (with ``batch_id``, and ``bucket`` when bucketed), or None if empty."""
     try:
         reader = spark.read.option("basePath", table_dir)
         if schema is not None:
-            reader = reader.schema(f"{schema}, {BATCH} BIGINT")
+            extra = f", {BATCH} BIGINT" + (f", {BUCKET} INT" if bucketed else "")
+            reader = reader.schema(schema + extra)
         return reader.parquet(table_dir)
     except AnalysisException:
         return None
 
 
-def read_latest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str], order: Sequence[str], schema: str | None = None) -> DataFrame | None:
-    """Per key, the row with the greatest ``order`` over every batch of the log."""
-    log = read_log(spark, table_dir, schema)
+def read_latest_rows(
+    spark: SparkSession,
+    table_dir: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    schema: str | None = None,
+    buckets: list[int] | None = None,
+) -> DataFrame | None:
+    """Per key, the row with the greatest ``order`` over every batch of the log.
+
+    ``buckets`` (for a bucketed log) restricts the read to those hash buckets; the
+    filter is on the partition column, so other buckets' files are never listed
+    or read.
+    """
+    log = read_log(spark, table_dir, schema, bucketed=buckets is not None)
     if log is None:
         return None
-    values = [c for c in log.columns if c not in keys and c not in order and c != BATCH]
-    return latest_per_key(log, keys, order, values).select(*[c for c in log.columns if c != BATCH])
+    if buckets is not None:
+        log = log.where(F.col(BUCKET).isin(buckets))
+    data = [c for c in log.columns if c not in (BATCH, BUCKET)]
+    values = [c for c in data if c not in keys and c not in order]
+    return latest_per_key(log, keys, order, values).select(*data)
 
 
 def read_latest_groups(spark: SparkSession, table_dir: str, group: Sequence[str], schema: str | None = None) -> DataFrame | None:
