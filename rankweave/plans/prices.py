@@ -79,7 +79,7 @@ def merge_latest(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataF
     )
     merged = cut_lineage(merged)
     (
-        merged.repartition("eod_month")
+        merged.repartitionByRange("eod_month", KEY, "eod_date")
         .sortWithinPartitions("eod_month", KEY, "eod_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

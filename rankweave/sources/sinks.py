@@ -19,16 +19,17 @@ def replace_table(
     A rerun overwrites the earlier output, so the write is idempotent. ``partition_by``
     lays files out for partition pruning; ``sort_by`` sorts inside each output file so
     Parquet min/max statistics can skip row groups (the file-layout stand-in for an
-    index). ``order_by`` sorts globally (range-partitioned, distributed), for result
-    tables whose file order is part of the contract.
+    index). With both, rows are range-partitioned on (partition columns, sort
+    columns), so a partition value holding a large share of the rows is split over
+    several tasks instead of landing in one. ``order_by`` sorts globally
+    (range-partitioned, distributed), for result tables whose file order matters to
+    their readers.
     """
     out = df
     if order_by:
         out = out.orderBy(*order_by)
-    elif partition_by:
-        out = out.repartition(*partition_by)
-    if sort_by and not order_by:
-        out = out.sortWithinPartitions(*partition_by, *sort_by)
+    elif sort_by:
+        out = out.repartitionByRange(*partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -38,10 +38,42 @@ def test_upsert_is_idempotent(spark, sf001):
     assert sorted(map(tuple, again.collect())) == first
 
 
+def _plain(x: float) -> str:
+    """Shortest round-trip digits of ``x`` in plain notation, at least one decimal."""
+    from decimal import Decimal
+
+    text = format(Decimal(repr(x)), "f")
+    return text if "." in text else text + ".0"
+
+
 def test_export_formats(spark, sf001):
+    import datetime as dt
+
+    import pandas as pd
+
     rows = P.export_prices_formatted(spark, sf001).collect()
-    assert rows
-    for r in rows[:200]:
-        assert len(r.eod_date) == 11 and r.eod_date[2] == "-"
-        if r.close:
-            assert "E" not in r.close and "." in r.close
+    raw = pd.read_parquet(f"{sf001}/eod_prices.parquet")
+    latest = raw.sort_values("loaded_at").groupby(["ticker_symbol", "eod_date"]).tail(1)
+    expected = {}
+    for r in latest.itertuples():
+        ts = r.loaded_at.tz_convert("UTC") if r.loaded_at.tzinfo else r.loaded_at
+        expected[(r.ticker_symbol, r.eod_date.strftime("%d-%b-%Y"))] = (
+            "" if pd.isna(r.close) else _plain(float(r.close)),
+            "" if pd.isna(r.adj_close) else _plain(float(r.adj_close)),
+            "" if pd.isna(r.volume) else str(int(r.volume)),
+            ts.strftime("%d-%b-%Y %H:%M:%S"),
+        )
+    assert len(rows) == len(expected)
+    for r in rows:
+        assert (r.close, r.adj_close, r.volume, r.loaded_at) == expected[(r.ticker_symbol, r.eod_date)]
+    assert dt.date(2012, 3, 8).strftime("%d-%b-%Y") == "08-Mar-2012"
+
+
+def test_export_file_is_quoted_with_header(spark, sf001):
+    from rankweave.session import job_dir
+
+    P.export_prices_formatted(spark, sf001)
+    text = spark.read.text(job_dir(spark, "export_prices_formatted", sf001, "csv")).collect()
+    lines = [r.value for r in text]
+    assert lines[0] == '"ticker_symbol","eod_date","close","adj_close","volume","loaded_at"'
+    assert all(line.startswith('"') and line.endswith('"') for line in lines)

@@ -135,7 +135,7 @@ def test_ranking_is_order_and_partition_independent(spark, sf001):
     assert base == again
 
 
-def test_quantile_contracts(spark, sf001):
+def test_quantile_bounds(spark, sf001):
     cut = R.approx_score_cutpoints(spark, sf001).collect()
     assert [round(r.quantile, 1) for r in cut] == [round(0.1 * i, 1) for i in range(1, 10)]
     scores = sorted(r.sharpe_ratio for r in R.return_scores(spark, sf001).collect() if r.sharpe_ratio is not None)
