@@ -137,15 +137,15 @@ def funding_by_year_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def round_count_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change in a document's round count between its successive parsed fetches.
 
-    The lag runs per (url, month of fetch) slice with slice boundaries stitched, so
-    one url fetched very often is not sorted in a single task.
+    The lag runs per (url, UTC day of fetch) slice with slice boundaries stitched,
+    so one url fetched very often is not sorted in a single task.
     """
     ok = _docs(spark, tables_dir).where(F.col("http_status") == 200).dropDuplicates(["doc_id"])
     p = parse_documents(ok.select("doc_id", "url", "fetched_at", "body"))
     p = p.where(F.col("parsed") & F.col("round_count").isNotNull()).select(
         "url", "doc_id", "fetched_at", "round_count", F.struct("fetched_at", "doc_id").alias("_order")
     )
-    x = with_previous(p, "url", "_order", "round_count", "prev_round_count", split=F.trunc(in_utc_date("fetched_at"), "month"))
+    x = with_previous(p, "url", "_order", "round_count", "prev_round_count", split=in_utc_date("fetched_at"))
     x = x.where(F.col("_has_prev"))
     return x.select(
         "url", "doc_id", "fetched_at", "round_count", "prev_round_count",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankweave.functions.formats import format_columns
@@ -121,12 +121,13 @@ def late_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``is_correction`` marks quotes with an earlier-loaded version of the same key.
     """
     raw = read_table(spark, tables_dir, "eod_prices")
-    distinct = raw.dropDuplicates([KEY, "eod_date", "loaded_at"])
-    first = Window.partitionBy(KEY, "eod_date")
-    x = distinct.withColumn("_first", F.min("loaded_at").over(first))
+    distinct = raw.select(KEY, "eod_date", "loaded_at").distinct()
+    # First arrival per key by a partial aggregate joined back on the key, rather
+    # than a window, so a key with very many versions is split by skew handling.
+    first = distinct.groupBy(KEY, "eod_date").agg(F.min("loaded_at").alias("_first"))
     delay = F.floor((F.unix_micros("loaded_at") - utc_midnight_micros("eod_date")) / F.lit(MICROS_PER_DAY))
-    late = x.where(F.unix_micros("loaded_at") >= utc_midnight_micros(F.date_add("eod_date", 2)))
-    return late.select(
+    late = distinct.where(F.unix_micros("loaded_at") >= utc_midnight_micros(F.date_add("eod_date", 2)))
+    return late.join(first, [KEY, "eod_date"]).select(
         KEY,
         "eod_date",
         "loaded_at",
