@@ -79,3 +79,81 @@ def test_funding_export_subset(spark, sf001):
     assert export and export <= everything
     linked = {r.json_url for r in P.json_url_list(spark, sf001).collect()}
     assert {r[0] for r in export} <= linked
+
+
+def _regex_listing(html: str, base: str):
+    """Independent extraction by regular expressions, for pages without nested tables."""
+    import html as htmlmod
+    import re
+    from urllib.parse import urljoin
+
+    body = re.sub(r"<!--.*?-->", "", html, flags=re.S)
+    body = re.sub(r"<script\b.*?</script>", "", body, flags=re.S | re.I)
+    m = re.search(r'<table\s+class="col2_table_listing"\s*>(.*?)</table>', body, flags=re.S)
+    if not m:
+        return []
+    out = []
+    for li in re.findall(r"<li\b[^>]*>(.*?)</li>", m.group(1), flags=re.S):
+        a = re.search(r'<a\b[^>]*?href="([^"]*)"', li)
+        if not a:
+            continue
+        text = htmlmod.unescape(re.sub(r"<[^>]+>", "", li))
+        text = re.sub(r"[ \t\n\r\f]+", " ", text).strip(" ")
+        href = htmlmod.unescape(a.group(1)).strip(" \t\n\r\f")
+        if not re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*:", href):
+            href = urljoin(base, href)
+        out.append((text, href))
+    return out
+
+
+def test_company_list_matches_regex_extraction(spark, data_root):
+    for dataset in ("sf0.01", "odd"):
+        tables = f"{data_root}/{dataset}"
+        pages = pd.read_parquet(f"{tables}/directory_pages.parquet")
+        listing = pages[(pages.http_status == 200) & pages.url.str.contains("/companies?", regex=False)]
+        expected = sorted(
+            (r.page_id, i, name, href)
+            for r in listing.itertuples()
+            for i, (name, href) in enumerate(_regex_listing(r.html, r.url))
+        )
+        got = sorted(tuple(r) for r in P.company_list(spark, tables).collect())
+        assert got == expected
+
+
+def _regex_json_links(html: str, base: str):
+    """Independent extraction of 'JSON' links inside the first id="col3" element."""
+    import html as htmlmod
+    import re
+    from urllib.parse import urljoin
+
+    body = re.sub(r"<!--.*?-->", "", html, flags=re.S)
+    body = re.sub(r"<script\b.*?</script>", "", body, flags=re.S | re.I)
+    m = re.search(r'<div\s+id="col3"\s*>(.*?)</div>', body, flags=re.S)
+    if not m:
+        return []
+    out = []
+    for href, text in re.findall(r'<a\b[^>]*?href="([^"]*)"[^>]*>(.*?)</a>', m.group(1), flags=re.S):
+        if "JSON" not in htmlmod.unescape(re.sub(r"<[^>]+>", "", text)):
+            continue
+        href = htmlmod.unescape(href).strip(" \t\n\r\f")
+        if not re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*:", href):
+            href = urljoin(base, href)
+        out.append(href)
+    return out
+
+
+def test_json_url_list_matches_regex_extraction(spark, data_root):
+    for dataset in ("sf0.01", "odd"):
+        tables = f"{data_root}/{dataset}"
+        pages = pd.read_parquet(f"{tables}/directory_pages.parquet")
+        ok = pages[pages.http_status == 200]
+        by_url = {r.url: r.html for r in ok.itertuples()}
+        listing = ok[ok.url.str.contains("/companies?", regex=False)]
+        expected = []
+        for r in listing.itertuples():
+            for i, (name, href) in enumerate(_regex_listing(r.html, r.url)):
+                if href in by_url:
+                    for j, url in enumerate(_regex_json_links(by_url[href], href)):
+                        expected.append((r.page_id, i, j, name, href, url))
+        got = sorted(tuple(r) for r in P.json_url_list(spark, tables).collect())
+        assert got == sorted(expected)
