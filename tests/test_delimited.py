@@ -205,3 +205,21 @@ def test_read_delimited_from_files(spark, scratch):
     assert recs == [(1, "A", "1 St.\nSuite 2"), (2, "B", "3 Rd.")]
     native = read_csv(spark, multi, "name string, address string", multiline=True, header=True).collect()
     assert sorted(tuple(r) for r in native) == [("A", "1 St.\nSuite 2"), ("B", "3 Rd.")]
+
+
+def test_random_lines_match_reference(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(['a', 'b', ' ', ',', '"', '\\', ':', "'", '\t', 'é'])
+    line = st.text(alphabet, max_size=14)
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(line, min_size=40, max_size=60))
+    def check(lines):
+        for dialect, kw in ((COMMA, {}), (BACKSLASH, {"escape": "\\"}), (COLON, {"sep": ":", "quote": "'"})):
+            assert _parse(spark, lines, dialect) == [ref_split(s, **kw) for s in lines]
+            strict = _parse(spark, lines, dialect, strict=True)
+            assert strict == [ref_split(s, strict=True, **kw) for s in lines]
+
+    check()
