@@ -77,3 +77,17 @@ def test_export_file_is_quoted_with_header(spark, sf001):
     lines = [r.value for r in text]
     assert lines[0] == '"ticker_symbol","eod_date","close","adj_close","volume","loaded_at"'
     assert all(line.startswith('"') and line.endswith('"') for line in lines)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from rankweave.plans import companies as C
+
+    fns = [P.late_price_rows, P.export_prices_formatted, C.approx_distinct_companies_by_month]
+    runs = []
+    try:
+        for tz in ["UTC", "America/New_York", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            runs.append([sorted(map(tuple, f(spark, sf001).collect()), key=repr) for f in fns])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert runs[0] == runs[1] == runs[2]
