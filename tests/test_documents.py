@@ -178,3 +178,51 @@ def test_approx_distinct_within_tolerance(spark, tables):
     assert set(got) == set(exact)
     for m, n in exact.items():
         assert abs(got[m] - n) <= 0.05 * n
+
+
+def test_hand_built_documents(spark):
+    import datetime as dt
+
+    from rankweave.plans.companies import funding_rounds_of
+
+    t0 = dt.datetime(2012, 1, 1)
+    good = {
+        "name": "Acme, \"Inc\"", "profile_url": "p", "homepage_url": None, "number_of_employees": None,
+        "total_money_raised": "$1M", "offices": [{"city": "X", "state_code": None, "country_code": "USA"}, {"city": "Y"}],
+        "funding_rounds": [
+            {"raised_amount": 100, "raised_currency_code": "USD", "funded_year": 2010, "funded_month": None, "funded_day": 3},
+            3,
+            {"raised_amount": 5, "funded_year": 2011, "funded_month": 1, "funded_day": 1},
+            {"raised_amount": None, "raised_currency_code": "éUR", "funded_year": 2012, "funded_month": 2, "funded_day": 2},
+        ],
+    }
+    no_office = dict(good, offices=[], name="Solo")
+    missing_emp = {k: v for k, v in good.items() if k != "number_of_employees"}
+    bad_office = dict(good, offices=[{"city": "Z", "country_code": "DEU"}])
+    # Made-up fetches: an older fetch superseded by a newer one, a truncated body,
+    # a failed fetch, and documents with missing keys.
+    rows = [
+        (1, "u1", t0, 200, json.dumps(dict(good, name="old"))),
+        (2, "u1", t0 + dt.timedelta(days=1), 200, json.dumps(good)),
+        (3, "u2", t0, 200, json.dumps(no_office)),
+        (4, "u3", t0, 200, json.dumps(missing_emp)),
+        (5, "u4", t0, 200, json.dumps(bad_office)),
+        (6, "u5", t0, 200, json.dumps(good)[:40]),
+        (7, "u6", t0, 500, json.dumps(good)),
+        (8, "u7", t0, 200, "[1, 2]"),
+        (9, "u7", t0, 200, None),
+        (9, "u7", t0, 200, None),
+    ]
+    df = spark.createDataFrame(rows, "doc_id long, url string, fetched_at timestamp, http_status int, body string")
+    flat, doc_rejects, round_rejects = funding_rounds_of(df)
+    expected_rows, expected_rejects = reference_rounds(df.toPandas())
+    assert sorted(map(tuple, flat.collect()), key=repr) == sorted(expected_rows, key=repr)
+    got_rejects = [tuple(r) for r in doc_rejects.unionByName(round_rejects).collect()]
+    assert sorted(got_rejects, key=repr) == sorted(expected_rejects, key=repr)
+    reasons = {(r[0], r[3], r[4]) for r in got_rejects}
+    assert ("u3", "missing_key", "number_of_employees") in reasons
+    assert ("u4", "missing_key", "state_code") in reasons
+    assert ("u5", "not_json", None) in reasons
+    assert ("u1", "bad_round", None) in reasons and ("u1", "bad_round", "raised_currency_code") in reasons
+    solo = [r for r in flat.collect() if r.url == "u2"]
+    assert solo and all((r.city, r.state_code, r.country_code) == ("", "", "") for r in solo)
