@@ -21,9 +21,12 @@ def with_previous(
     value: str,
     prev_col: str = "prev",
     split: Column | None = None,
+    prev_order_col: str | None = None,
 ) -> DataFrame:
     """Add ``prev_col`` (``value`` of the key's previous row) and ``_has_prev``.
 
+    With ``prev_order_col`` the previous row's ``order`` value is added as well.
+
     ``_has_prev`` is false only on each key's first row, so a null ``value`` in the
     previous row still counts as a predecessor.
 
@@ -37,14 +40,17 @@ def with_previous(
     keys = [key] if isinstance(key, str) else list(key)
     if split is None:
         w = Window.partitionBy(*keys).orderBy(order)
-        return df.withColumn(prev_col, F.lag(value).over(w)).withColumn(
-            "_has_prev", F.row_number().over(w) > 1
-        )
+        out = df.withColumn(prev_col, F.lag(value).over(w)).withColumn("_has_prev", F.row_number().over(w) > 1)
+        if prev_order_col is not None:
+            out = out.withColumn(prev_order_col, F.lag(order).over(w))
+        return out
 
     sliced = df.withColumn("_slice", split)
     w = Window.partitionBy(*keys, "_slice").orderBy(order)
-    inner = sliced.withColumn("_lag", F.lag(value).over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1
+    inner = (
+        sliced.withColumn("_lag", F.lag(value).over(w))
+        .withColumn("_lag_order", F.lag(order).over(w))
+        .withColumn("_first", F.row_number().over(w) == 1)
     )
     # One row per (key, slice): its last row. It is aggregated from the windowed rows
     # (the struct carries `_first`, so the window stays in this branch), which are
@@ -62,10 +68,14 @@ def with_previous(
     cond = [inner[k].eqNullSafe(carry[f"_carry_{i}"]) for i, k in enumerate(keys)]
     cond.append(inner["_slice"] == carry["_carry_slice"])
     joined = inner.join(carry, cond, "left")
+    extra = []
+    if prev_order_col is not None:
+        extra.append(F.when(F.col("_first"), F.col("_carry.o")).otherwise(F.col("_lag_order")).alias(prev_order_col))
     return joined.select(
         *df.columns,
         F.when(F.col("_first"), F.col("_carry.v")).otherwise(F.col("_lag")).alias(prev_col),
         F.when(F.col("_first"), F.col("_carry").isNotNull()).otherwise(F.lit(True)).alias("_has_prev"),
+        *extra,
     )
 
 

@@ -25,7 +25,7 @@ from rankweave.operators.latest import latest_per_key, utc_midnight_micros
 from rankweave.operators.ranking import join_ranks, leaderboard, rank_by, rank_norm
 from rankweave.operators.scores import price_to_earnings as pe_on_date
 from rankweave.operators.scores import screen_positive, stability_score
-from rankweave.operators.series import global_ordinal, growth
+from rankweave.operators.series import global_ordinal, growth, with_previous
 from rankweave.session import cut_lineage, job_dir, run_concurrently
 from rankweave.sources.sinks import replace_table
 from rankweave.sources.tables import read_table
@@ -339,25 +339,33 @@ def factor_score_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranking_by_cutoff_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two-factor ranking for each start-of-year cutoff 2006..2012, in one pass.
 
-    Each clean price row is tagged with every cutoff it falls after (at most seven),
-    so all runs share one scan and one shuffle; the series, scores and ranks are
-    then keyed by (cutoff, ticker).
+    A cutoff keeps the prices strictly after it, so its series is a suffix of the
+    full series: its returns are the full-series returns whose previous date is
+    also after the cutoff. The series is therefore deduplicated and lagged once;
+    each return row is then tagged with the cutoffs it belongs to (at most seven)
+    just before the per-(cutoff, ticker) aggregate, which combines map-side.
     """
     prices, revenue = _inputs(spark, tables_dir, "eod_prices", "revenue")
     cutoffs = [dt.date(y, 1, 1) for y in range(2006, 2013)]
-    clean = clean_prices(prices)
-    tagged = clean.withColumn(
+    clean = clean_prices(prices).select(KEY, "eod_date", "adj_close")
+    lagged = with_previous(clean, KEY, "eod_date", "adj_close", "_prev", split=F.year("eod_date"), prev_order_col="_prev_date")
+    returns = lagged.where(F.col("_has_prev")).select(
+        KEY, "_prev_date", F.try_divide(F.col("adj_close") - F.col("_prev"), F.col("_prev")).alias("day_change")
+    )
+    tagged = returns.withColumn(
         "cutoff",
-        F.explode(F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: c < F.col("eod_date"))),
+        F.explode(F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: c < F.col("_prev_date"))),
     )
-    rs = return_scores_from_returns(returns_from_prices(tagged, ("cutoff",)), extra_keys=("cutoff",))
+    rs = return_scores_from_returns(tagged, extra_keys=("cutoff",))
     rev = revenue_scores_of(revenue)
     screened = cut_lineage(
         rs.join(rev, KEY).where((F.col("sharpe_ratio") > 0) & (F.col("sharpe_rev_growth") > 0))
         .select("cutoff", KEY, "sharpe_ratio", "sharpe_rev_growth")
     )
-    r1 = _ranked(screened, "sharpe_ratio", "_r1", by=("cutoff",))
-    r2 = _ranked(screened, "sharpe_rev_growth", "_r2", by=("cutoff",))
+    r1, r2 = run_concurrently([
+        lambda: cut_lineage(_ranked(screened, "sharpe_ratio", "_r1", by=("cutoff",))),
+        lambda: cut_lineage(_ranked(screened, "sharpe_rev_growth", "_r2", by=("cutoff",))),
+    ])
     joined = r1.select("cutoff", KEY, "_r1").join(r2.select("cutoff", KEY, "_r2"), ["cutoff", KEY])
     return joined.select("cutoff", KEY, rank_norm(["_r1", "_r2"], root=True).alias("norm_rank"))
 

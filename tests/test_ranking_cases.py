@@ -54,6 +54,11 @@ def test_year_split_lag_matches_plain_lag(spark):
     split = growth(df, "k", "d", "v", "g", positive_base=False, split=F.year("d"))
     plain = growth(df, "k", "d", "v", "g", positive_base=False)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    from rankweave.operators.series import with_previous
+
+    a = with_previous(df, "k", "d", "v", "p", split=F.year("d"), prev_order_col="pd")
+    b = with_previous(df, "k", "d", "v", "p", prev_order_col="pd")
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
 
 
 def test_base_guard_and_ttm(spark):
