@@ -60,4 +60,7 @@ def streamed_funding_rounds(spark: SparkSession, out_dir: str) -> DataFrame:
     winners = read_latest_rows(spark, f"{out_dir}/registry_log", ["url"], ["fetched_at", "doc_id"], REGISTRY_SCHEMA)
     rounds = read_log(spark, f"{out_dir}/rounds_log", ROUNDS_SCHEMA)
     current = rounds.join(winners.select("url", "doc_id"), ["url", "doc_id"], "left_semi")
+    # A fetch stored twice may arrive in two batches; its rounds are then logged
+    # twice with identical values, so keep one row per (url, doc_id, round_index).
+    current = current.dropDuplicates(["url", "doc_id", "round_index"])
     return current.select("url", "round_index", *FLAT_COLUMNS)
