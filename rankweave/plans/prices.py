@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankweave.functions.formats import format_columns
 from rankweave.operators.latest import latest_per_key, utc_midnight_micros
+from rankweave.operators.series import with_previous
 from rankweave.plans.ranking import KEY, clean_prices
 from rankweave.session import cut_lineage, job_dir
 from rankweave.sources.sinks import replace_table, write_quoted_csv
@@ -147,3 +148,22 @@ def export_prices_formatted(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = cut_lineage(text)
     write_quoted_csv(text, job_dir(spark, "export_prices_formatted", tables_dir, "csv"), header=True)
     return text
+
+
+# Calendar days between consecutive quotes above which a gap is reported.
+GAP_DAYS = 7
+
+
+def price_gaps(spark: SparkSession, tables_dir: str, min_days: int = GAP_DAYS) -> DataFrame:
+    """Holes in each ticker's clean price series, for feed monitoring.
+
+    One row per pair of consecutive clean quotes of a ticker that are more than
+    ``min_days`` calendar days apart: the last date before the hole, the first date
+    after it, and the calendar days between them.
+    """
+    clean = clean_prices(read_table(spark, tables_dir, "eod_prices")).select(KEY, "eod_date")
+    x = with_previous(clean, KEY, "eod_date", "eod_date", "gap_start", split=F.year("eod_date"))
+    days = F.datediff(F.col("eod_date"), F.col("gap_start"))
+    return x.where(F.col("_has_prev") & (days > min_days)).select(
+        KEY, "gap_start", F.col("eod_date").alias("gap_end"), days.alias("gap_days")
+    )

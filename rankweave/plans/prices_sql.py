@@ -19,3 +19,11 @@ SELECT ticker_symbol, eod_date, loaded_at,
        CAST(floor(epoch_us(loaded_at) / 86400000000.0 - (eod_date - DATE '1970-01-01')) AS INTEGER) AS delay_days,
        first_loaded < loaded_at AS is_correction
 FROM f WHERE loaded_at >= timezone('UTC', CAST(eod_date + 2 AS TIMESTAMP))"""
+
+PRICE_GAPS = "WITH " + CLEAN_PRICES_CTE + """,
+numbered AS (
+  SELECT ticker_symbol, eod_date, lag(eod_date) OVER (PARTITION BY ticker_symbol ORDER BY eod_date) AS gap_start
+  FROM clean
+)
+SELECT ticker_symbol, gap_start, eod_date AS gap_end, CAST(eod_date - gap_start AS INTEGER) AS gap_days
+FROM numbered WHERE gap_start IS NOT NULL AND eod_date - gap_start > 7"""

@@ -15,6 +15,7 @@ CASES = [
     (P.eod_price_upsert, PS.LATEST_PRICES, ["ticker_symbol", "eod_date"]),
     (P.duplicate_price_keys, PS.DUPLICATE_PRICE_KEYS, ["ticker_symbol", "eod_date"]),
     (P.late_price_rows, PS.LATE_PRICE_ROWS, ["ticker_symbol", "eod_date", "loaded_at"]),
+    (P.price_gaps, PS.PRICE_GAPS, ["ticker_symbol", "gap_start"]),
     (K.kv_lookup, KS.KV_LOOKUP, None),
     (K.duplicate_kv_names, KS.DUPLICATE_KV_NAMES, ["name"]),
     (K.kv_load_with_key_check, KS.KV_LOAD_WITH_KEY_CHECK, ["name"]),
