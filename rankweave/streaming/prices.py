@@ -17,7 +17,6 @@ committed batch, and a replayed batch rewrites its own folders only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankweave.operators.latest import latest_per_key
 from rankweave.plans.ranking import KEY, return_scores_from_returns, returns_from_prices
