@@ -18,9 +18,6 @@ from rankweave.session import cut_lineage, job_dir
 from rankweave.sources.sinks import replace_table, write_lines
 from rankweave.sources.tables import read_table
 
-MAX_HOPS = 64
-
-
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "directory_pages").where(F.col("http_status") == 200)
 
@@ -82,17 +79,20 @@ def crawl_edges(pages: DataFrame, nodes: DataFrame) -> DataFrame:
     return out.join(nodes.select(F.col("url").alias("dst")), "dst").select("src", "dst").distinct()
 
 
-def reachability(seeds: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+def reachability(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Breadth-first search by repeated joins: least hop count of every reachable url.
 
     Each round joins only the newest frontier with the edge table and anti-joins the
-    urls already reached; rounds stop when a frontier is empty. The driver loop is
-    bounded by the graph's depth, and every round is cut from the lineage so the
-    plan does not grow with the number of rounds.
+    urls already reached; rounds stop when a frontier is empty, which must happen
+    because every round adds new urls from a finite set. The driver loop runs once
+    per hop of the graph's depth (``max_hops`` can stop it earlier), and every round
+    is cut from the lineage so the plan does not grow with the number of rounds.
     """
     reached = cut_lineage(seeds.select("url").distinct().withColumn("hops", F.lit(0)))
     frontier = reached
-    for hop in range(1, max_hops + 1):
+    hop = 0
+    while max_hops is None or hop < max_hops:
+        hop += 1
         step = frontier.join(edges, frontier["url"] == edges["src"]).select(F.col("dst").alias("url")).distinct()
         new = cut_lineage(step.join(reached, "url", "left_anti").withColumn("hops", F.lit(hop)))
         if new.isEmpty():

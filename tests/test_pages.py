@@ -157,3 +157,40 @@ def test_json_url_list_matches_regex_extraction(spark, data_root):
                         expected.append((r.page_id, i, j, name, href, url))
         got = sorted(tuple(r) for r in P.json_url_list(spark, tables).collect())
         assert got == sorted(expected)
+
+
+def test_crawl_matches_python_bfs(spark, data_root):
+    import html as htmlmod
+    import re
+    from collections import deque
+    from urllib.parse import urljoin
+
+    for dataset in ("sf0.01", "odd"):
+        tables = f"{data_root}/{dataset}"
+        pages = pd.read_parquet(f"{tables}/directory_pages.parquet")
+        pages = pages[pages.http_status == 200]
+        docs = pd.read_parquet(f"{tables}/company_docs.parquet")
+        kind = {u: "doc" for u in docs.url}
+        kind.update({u: "page" for u in pages.url})
+        links = {}
+        for r in pages.itertuples():
+            body = re.sub(r"<!--.*?-->", "", r.html, flags=re.S)
+            body = re.sub(r"<script\b.*?</script>", "", body, flags=re.S | re.I)
+            out = links.setdefault(r.url, set())
+            for href in re.findall(r'<a\b[^>]*?href="([^"]*)"', body):
+                h = htmlmod.unescape(href).strip(" \t\n\r\f")
+                if not re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*:", h):
+                    h = urljoin(r.url, h)
+                if h in kind:
+                    out.add(h)
+        hops = {u: 0 for u, k in kind.items() if k == "page" and "/companies?" in u}
+        queue = deque(hops)
+        while queue:
+            u = queue.popleft()
+            for v in links.get(u, ()) if kind[u] == "page" else ():
+                if v not in hops:
+                    hops[v] = hops[u] + 1
+                    queue.append(v)
+        expected = sorted((u, kind[u], h) for u, h in hops.items())
+        got = sorted(tuple(r) for r in P.crawl_reachability(spark, tables).collect())
+        assert got == expected
