@@ -151,3 +151,13 @@ lagged AS (
 )
 SELECT url, doc_id, fetched_at, round_count, prev_round_count, round_count - prev_round_count AS change
 FROM lagged WHERE n > 1"""
+
+CSV_ROUND_TRIP = "WITH " + CHECKED_CTE + """
+SELECT url, round_index, """ + ", ".join(
+    f"coalesce({c}, '') AS {c}"
+    for c in [
+        "name", "city", "state_code", "country_code", "profile_url", "homepage_url", "total_money_raised",
+        "raised_amount", "raised_currency_code", "funded_year", "funded_month", "funded_day",
+    ]
+) + """
+FROM rounds"""
