@@ -7,8 +7,9 @@ no row is ever dropped for being late. Each micro-batch is handled in
 1. the batch's latest version of each (ticker, date) is appended to the clean
    upsert log (resolved by latest ``loaded_at`` on read);
 2. for returns and scores, only the tickers the batch touched are recomputed from
-   the resolved clean rows, and their new rows replace the ticker's old ones, so
-   a late row or a correction revises the following day's return and the score.
+   the resolved clean rows; the returns written are those whose own day or
+   previous day arrived in the batch (a late row or a correction also revises the
+   following day's return), and each touched ticker's score is replaced.
 
 Progress lives in the checkpoint folder: a restart resumes after the last
 committed batch, and a replayed batch rewrites its own folders only.
@@ -17,11 +18,13 @@ committed batch, and a replayed batch rewrites its own folders only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankweave.operators.latest import latest_per_key
-from rankweave.plans.ranking import KEY, return_scores_from_returns, returns_from_prices
+from rankweave.operators.series import with_previous
+from rankweave.plans.ranking import KEY, return_scores_from_returns
 from rankweave.sources.tables import EOD_PRICES
-from rankweave.streaming.versioned import bucket_of, read_latest_groups, read_latest_rows, write_batch
+from rankweave.streaming.versioned import BATCH, bucket_of, read_latest_groups, read_latest_rows, write_batch
 
 PRICE_COLUMNS = [KEY, "eod_date", "close", "adj_close", "volume", "loaded_at"]
 
@@ -65,15 +68,19 @@ def _process(out_dir: str, with_returns: bool, with_scores: bool, buckets: int):
             if not (with_returns or with_scores):
                 return
             touched = batch.select(KEY).distinct()
-            # At most BUCKETS small ints reach the driver: the buckets to re-read.
+            # At most `buckets` small ints reach the driver: the buckets to re-read.
             hit = sorted(r[0] for r in touched.select(bucket_of(KEY, buckets)).distinct().collect())
             clean = resolved_clean(spark, out_dir, hit, buckets).join(touched, KEY, "left_semi")
-            returns = returns_from_prices(clean).persist()
+            returns = changed_returns(clean).persist()
             try:
                 if with_returns:
-                    write_batch(returns, f"{out_dir}/returns_log", batch_id)
+                    # Only returns whose day or previous day arrived in this batch change.
+                    keys = batch.select(KEY, F.col("eod_date").alias("_changed")).distinct()
+                    own = returns.join(keys, (returns[KEY] == keys[KEY]) & (returns["eod_date"] == keys["_changed"]), "left_semi")
+                    after = returns.join(keys, (returns[KEY] == keys[KEY]) & (returns["_prev_date"] == keys["_changed"]), "left_semi")
+                    write_batch(own.unionByName(after).distinct().drop("_prev_date"), f"{out_dir}/returns_log", batch_id)
                 if with_scores:
-                    write_batch(return_scores_from_returns(returns), f"{out_dir}/scores_log", batch_id)
+                    write_batch(return_scores_from_returns(returns.drop("_prev_date")), f"{out_dir}/scores_log", batch_id)
             finally:
                 returns.unpersist()
         finally:
@@ -82,6 +89,16 @@ def _process(out_dir: str, with_returns: bool, with_scores: bool, buckets: int):
     return handle
 
 
+def changed_returns(clean: DataFrame) -> DataFrame:
+    """Daily returns of ``clean`` with each row's previous date (``_prev_date``)."""
+    x = with_previous(
+        clean.select(KEY, "eod_date", "adj_close"), KEY, "eod_date", "adj_close", "_prev",
+        split=F.year("eod_date"), prev_order_col="_prev_date",
+    ).where(F.col("_has_prev"))
+    change = F.try_divide(F.col("adj_close") - F.col("_prev"), F.col("_prev"))
+    return x.select(KEY, "eod_date", "adj_close", change.alias("day_change"), "_prev_date")
+
+
 def run_quote_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -113,9 +130,13 @@ def streamed_clean_prices(spark: SparkSession, out_dir: str, buckets: int = BUCK
 
 
 def streamed_returns(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Daily returns, each ticker taken from the last batch that recomputed it."""
+    """Daily returns: per (ticker, date), the row from the last batch that changed it.
+
+    A return row never disappears once written (quotes are only ever added or
+    replaced), so an upsert by (ticker, date) keeps the table exact.
+    """
     schema = "ticker_symbol STRING, eod_date DATE, adj_close DOUBLE, day_change DOUBLE"
-    out = read_latest_groups(spark, f"{out_dir}/returns_log", [KEY], schema)
+    out = read_latest_rows(spark, f"{out_dir}/returns_log", [KEY, "eod_date"], [BATCH], schema, keep_order=True)
     return out.select(KEY, "eod_date", "adj_close", "day_change")
 
 

@@ -71,9 +71,11 @@ def read_latest_rows(
     order: Sequence[str],
     schema: str | None = None,
     buckets: list[int] | None = None,
+    keep_order: bool = False,
 ) -> DataFrame | None:
     """Per key, the row with the greatest ``order`` over every batch of the log.
 
+    ``order`` may name ``batch_id`` (the last batch that wrote the key wins).
     ``buckets`` (for a bucketed log) restricts the read to those hash buckets; the
     filter is on the partition column, so other buckets' files are never listed
     or read.
@@ -85,7 +87,8 @@ def read_latest_rows(
         log = log.where(F.col(BUCKET).isin(buckets))
     data = [c for c in log.columns if c not in (BATCH, BUCKET)]
     values = [c for c in data if c not in keys and c not in order]
-    return latest_per_key(log, keys, order, values).select(*data)
+    out = latest_per_key(log, keys, order, values)
+    return out.select(*data) if not keep_order else out.select(*data, *[o for o in order if o not in data])
 
 
 def read_latest_groups(spark: SparkSession, table_dir: str, group: Sequence[str], schema: str | None = None) -> DataFrame | None:
