@@ -370,18 +370,24 @@ def ranking_by_cutoff_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("cutoff", KEY, rank_norm(["_r1", "_r2"], root=True).alias("norm_rank"))
 
 
-def month_end_dates(clean: DataFrame, year: int = 2012) -> DataFrame:
-    """Latest trading date with a clean quote in each month of ``year`` (at most 12 rows)."""
-    x = clean.where((F.col("eod_date") >= F.lit(dt.date(year, 1, 1))) & (F.col("eod_date") <= F.lit(dt.date(year, 12, 31))))
-    return x.groupBy(F.month("eod_date").alias("_m")).agg(F.max("eod_date").alias("as_of")).select("as_of")
+def month_end_dates(prices: DataFrame, year: int = 2012) -> list[dt.date]:
+    """Latest trading date with a quote in each month of ``year`` (at most 12 dates).
+
+    Every raw (ticker, date) key has a clean row, so the raw quotes give the same
+    dates as the clean table without deduplicating; the year filter reaches the
+    scan. The (at most 12) dates come back to the driver and are used as literals.
+    """
+    x = prices.where((F.col("eod_date") >= F.lit(dt.date(year, 1, 1))) & (F.col("eod_date") <= F.lit(dt.date(year, 12, 31))))
+    rows = x.groupBy(F.month("eod_date").alias("_m")).agg(F.max("eod_date").alias("as_of")).collect()
+    return sorted(r.as_of for r in rows)
 
 
 def pe_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price-to-earnings ranks at every month end of 2012."""
     prices, eps = _inputs(spark, tables_dir, "eod_prices", "eps")
-    clean = clean_prices(prices)
-    dates = F.broadcast(cut_lineage(month_end_dates(clean)))  # at most 12 rows
-    px = clean.join(dates, clean["eod_date"] == dates["as_of"]).select("as_of", KEY, "close")
+    dates = month_end_dates(prices)
+    clean = clean_prices(prices.where(F.col("eod_date").isin(dates)))
+    px = clean.select(F.col("eod_date").alias("as_of"), KEY, "close")
     e = eps.where((F.col("period") == TTM) & (F.col("diluted_eps") > 0)).select(KEY, "diluted_eps").distinct()
     pe = px.join(e, KEY).select("as_of", KEY, (F.col("close") / F.col("diluted_eps")).alias("price_to_deps"))
     return _ranked(cut_lineage(pe), "price_to_deps", "price_to_deps_rank", descending=False, by=("as_of",))
@@ -392,16 +398,22 @@ def monthly_ranking_rebalance(spark: SparkSession, tables_dir: str) -> DataFrame
 
     For month end D only quotes with eod_date <= D that had arrived before midnight
     UTC ending D count; the latest of those per (ticker, date) wins. Every raw quote
-    is tagged with the month ends it is visible at (a broadcast join against at most
-    12 dates), and the whole ranking is keyed by (as_of, ticker), so all twelve runs
-    share one plan.
+    is tagged with the month ends it is visible at (at most 12 literal dates, so no
+    join is needed), and the whole ranking is keyed by (as_of, ticker), so all
+    twelve runs share one plan.
     """
     prices, revenue, fcf, eps = _inputs(spark, tables_dir, "eod_prices", "revenue", "fcf", "eps")
-    dates = F.broadcast(cut_lineage(month_end_dates(clean_prices(prices))))
-    visible = prices.join(
-        dates,
-        (prices["eod_date"] <= dates["as_of"])
-        & (F.unix_micros(prices["loaded_at"]) < utc_midnight_micros(F.date_add(dates["as_of"], 1))),
+    dates = month_end_dates(prices)
+    # Month ends at which a quote is visible: on or after its date, and on or after
+    # the UTC day it arrived (it must have arrived before midnight ending that day).
+    visible = prices.withColumn(
+        "as_of",
+        F.explode(
+            F.filter(
+                F.array(*[F.lit(d) for d in dates]).cast("array<date>"),
+                lambda d: (d >= F.col("eod_date")) & (F.unix_micros(F.col("loaded_at")) < utc_midnight_micros(F.date_add(d, 1))),
+            )
+        ),
     )
     clean = latest_per_key(visible, ["as_of", KEY, "eod_date"], ["loaded_at"], ["close", "adj_close", "volume"])
     rs = return_scores_from_returns(returns_from_prices(clean, ("as_of",)), extra_keys=("as_of",))
