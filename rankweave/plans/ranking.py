@@ -404,9 +404,13 @@ def monthly_ranking_rebalance(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     prices, revenue, fcf, eps = _inputs(spark, tables_dir, "eod_prices", "revenue", "fcf", "eps")
     dates = month_end_dates(prices)
+    rev = cut_lineage(revenue_scores_of(revenue))
+    # Return ranks only cover tickers that pass the revenue screen, which does not
+    # depend on the month end, so other tickers' quotes are never replicated.
+    passing = rev.where(F.col("sharpe_rev_growth") > 0).select(KEY)
     # Month ends at which a quote is visible: on or after its date, and on or after
     # the UTC day it arrived (it must have arrived before midnight ending that day).
-    visible = prices.withColumn(
+    visible = prices.join(passing, KEY, "left_semi").withColumn(
         "as_of",
         F.explode(
             F.filter(
@@ -415,18 +419,22 @@ def monthly_ranking_rebalance(spark: SparkSession, tables_dir: str) -> DataFrame
             )
         ),
     )
-    clean = latest_per_key(visible, ["as_of", KEY, "eod_date"], ["loaded_at"], ["close", "adj_close", "volume"])
+    clean = latest_per_key(visible, ["as_of", KEY, "eod_date"], ["loaded_at"], ["adj_close"])
     rs = return_scores_from_returns(returns_from_prices(clean, ("as_of",)), extra_keys=("as_of",))
-    rev = revenue_scores_of(revenue)
     screened_plan = (
         rs.join(rev, KEY).where((F.col("sharpe_ratio") > 0) & (F.col("sharpe_rev_growth") > 0))
         .select("as_of", KEY, "sharpe_ratio", "sharpe_rev_growth")
     )
+    # P/E needs only each month end's own quote: the latest version of (ticker, D)
+    # that arrived before midnight ending D. The date filter reaches the scan.
+    on_dates = prices.where(
+        F.col("eod_date").isin(dates)
+        & (F.unix_micros(F.col("loaded_at")) < utc_midnight_micros(F.date_add(F.col("eod_date"), 1)))
+    )
+    closes = latest_per_key(on_dates, [KEY, "eod_date"], ["loaded_at"], ["close"])
     e = eps.where((F.col("period") == TTM) & (F.col("diluted_eps") > 0)).select(KEY, "diluted_eps").distinct()
-    pe_plan = (
-        clean.where(F.col("eod_date") == F.col("as_of"))
-        .join(e, KEY)
-        .select("as_of", KEY, (F.col("close") / F.col("diluted_eps")).alias("price_to_deps"))
+    pe_plan = closes.join(e, KEY).select(
+        F.col("eod_date").alias("as_of"), KEY, (F.col("close") / F.col("diluted_eps")).alias("price_to_deps")
     )
     screened, pe, fcf_pop = run_concurrently([
         lambda: cut_lineage(screened_plan),
