@@ -158,10 +158,16 @@ def four_factor_from_scores(
 
 
 def two_factor_from_inputs(prices: DataFrame, revenue: DataFrame, cutoff=TWO_FACTOR_CUTOFF) -> DataFrame:
-    """Rooted two-factor distance over tickers screened on both scores."""
-    since = prices.where(F.col("eod_date") > F.lit(cutoff))
-    rs = return_scores_from_returns(returns_from_prices(since))
-    screened = cut_lineage(screened_scores_of(rs, revenue_scores_of(revenue)))
+    """Rooted two-factor distance over tickers screened on both scores, from raw quotes.
+
+    Only tickers with a positive revenue score can pass the screen, so the price
+    series of the others is never deduplicated or lagged.
+    """
+    rev = cut_lineage(revenue_scores_of(revenue))
+    passing = rev.where(F.col("sharpe_rev_growth") > 0).select(KEY)
+    since = prices.where(F.col("eod_date") > F.lit(cutoff)).join(passing, KEY, "left_semi")
+    rs = return_scores_from_returns(returns_from_prices(clean_prices(since)))
+    screened = cut_lineage(screened_scores_of(rs, rev))
     r1 = _ranked(screened, "sharpe_ratio", "_r1")
     r2 = _ranked(screened, "sharpe_rev_growth", "_r2")
     return r1.select(KEY, "_r1").join(r2.select(KEY, "_r2"), KEY).select(
@@ -307,7 +313,7 @@ def two_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     replacing an earlier run, and read back.
     """
     prices, revenue = _inputs(spark, tables_dir, "eod_prices", "revenue")
-    result = two_factor_from_inputs(clean_prices(prices), revenue)
+    result = two_factor_from_inputs(prices, revenue)
     return replace_table(result, job_dir(spark, "two_factor_ranking", tables_dir, "norm_ranks"), order_by=["norm_rank", KEY])
 
 
@@ -347,7 +353,9 @@ def ranking_by_cutoff_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     prices, revenue = _inputs(spark, tables_dir, "eod_prices", "revenue")
     cutoffs = [dt.date(y, 1, 1) for y in range(2006, 2013)]
-    clean = clean_prices(prices).select(KEY, "eod_date", "adj_close")
+    rev = cut_lineage(revenue_scores_of(revenue))
+    passing = rev.where(F.col("sharpe_rev_growth") > 0).select(KEY)
+    clean = clean_prices(prices.join(passing, KEY, "left_semi")).select(KEY, "eod_date", "adj_close")
     lagged = with_previous(clean, KEY, "eod_date", "adj_close", "_prev", split=F.year("eod_date"), prev_order_col="_prev_date")
     returns = lagged.where(F.col("_has_prev")).select(
         KEY, "_prev_date", F.try_divide(F.col("adj_close") - F.col("_prev"), F.col("_prev")).alias("day_change")
@@ -357,7 +365,6 @@ def ranking_by_cutoff_year(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.explode(F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: c < F.col("_prev_date"))),
     )
     rs = return_scores_from_returns(tagged, extra_keys=("cutoff",))
-    rev = revenue_scores_of(revenue)
     screened = cut_lineage(
         rs.join(rev, KEY).where((F.col("sharpe_ratio") > 0) & (F.col("sharpe_rev_growth") > 0))
         .select("cutoff", KEY, "sharpe_ratio", "sharpe_rev_growth")
