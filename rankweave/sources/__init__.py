@@ -1,0 +1 @@
+"""Scans and sinks: declared-schema tables, JDBC, delimited dialects, table and text writers."""
