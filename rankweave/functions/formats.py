@@ -83,3 +83,12 @@ def format_columns(df: DataFrame, formatters: dict[str, Callable[[Column], Colum
         fmt = formatters.get(field.name, default_format(field))
         out.append(F.coalesce(fmt(F.col(field.name)), F.lit("")).alias(field.name))
     return df.select(*out)
+
+
+def parse_short_date(text: Column) -> Column:
+    """Date from ``dd-MMM-yy`` text such as ``01-JAN-11`` (month name in any case).
+
+    Two-digit years map to 2000..2099 under Spark's parser; text that does not
+    parse gives null instead of failing the query.
+    """
+    return F.try_to_date(F.initcap(F.lower(text)), "dd-MMM-yy")

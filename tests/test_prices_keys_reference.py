@@ -92,3 +92,15 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert runs[0] == runs[1] == runs[2]
+
+
+def test_short_date_literals(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from rankweave.functions.formats import parse_short_date
+
+    df = spark.createDataFrame([("01-JAN-11",), ("08-mar-12",), ("bad",), (None,)], "t string")
+    got = [r.d for r in df.select(parse_short_date(F.col("t")).alias("d")).collect()]
+    assert got == [dt.date(2011, 1, 1), dt.date(2012, 3, 8), None, None]
