@@ -18,6 +18,7 @@ from rankweave.session import cut_lineage, job_dir
 from rankweave.sources.sinks import replace_table, write_lines
 from rankweave.sources.tables import read_table
 
+
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "directory_pages").where(F.col("http_status") == 200)
 

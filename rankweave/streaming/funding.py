@@ -11,10 +11,11 @@ not depend on how fetches were split into batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankweave.operators.documents import FLAT_COLUMNS, flatten_funding, latest_successful
 from rankweave.sources.tables import COMPANY_DOCS
-from rankweave.streaming.versioned import read_log, read_latest_rows, write_batch
+from rankweave.streaming.versioned import BATCH, compact_latest_rows, read_latest_rows, read_log, write_batch, write_snapshot
 
 REGISTRY_SCHEMA = "url STRING, fetched_at TIMESTAMP, doc_id BIGINT"
 ROUNDS_SCHEMA = "url STRING, doc_id BIGINT, round_index INT, " + ", ".join(f"{c} STRING" for c in FLAT_COLUMNS)
@@ -29,7 +30,27 @@ def document_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
     )
 
 
-def _process(out_dir: str):
+# Default number of batches between compactions of the logs.
+COMPACT_EVERY = 16
+
+
+def compact(spark: SparkSession, out_dir: str, upto: int) -> None:
+    """Snapshot the registry and the current rounds as of batch ``upto``."""
+    registry = f"{out_dir}/registry_log"
+    compact_latest_rows(spark, registry, ["url"], ["fetched_at", "doc_id"], REGISTRY_SCHEMA, upto)
+    winners = read_latest_rows(spark, registry, ["url"], ["fetched_at", "doc_id"], REGISTRY_SCHEMA)
+    rounds = read_log(spark, f"{out_dir}/rounds_log", ROUNDS_SCHEMA, before=upto)
+    if rounds is None:
+        return
+    current = (
+        rounds.where(F.col(BATCH) <= upto)
+        .join(winners.select("url", "doc_id"), ["url", "doc_id"], "left_semi")
+        .dropDuplicates(["url", "doc_id", "round_index"])
+    )
+    write_snapshot(current, f"{out_dir}/rounds_log", upto)
+
+
+def _process(out_dir: str, compact_every: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = latest_successful(batch, ["body"]).persist()
         try:
@@ -39,15 +60,24 @@ def _process(out_dir: str):
             write_batch(with_doc.select("url", "doc_id", "round_index", *FLAT_COLUMNS), f"{out_dir}/rounds_log", batch_id)
         finally:
             latest.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, out_dir, batch_id)
 
     return handle
 
 
-def run_document_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+def run_document_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
     """Process every document file available in ``landing_dir`` and stop."""
     query = (
         document_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(_process(out_dir))
+        .writeStream.foreachBatch(_process(out_dir, compact_every))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -24,9 +24,21 @@ from rankweave.operators.latest import latest_per_key
 from rankweave.operators.series import with_previous
 from rankweave.plans.ranking import KEY, return_scores_from_returns
 from rankweave.sources.tables import EOD_PRICES
-from rankweave.streaming.versioned import BATCH, bucket_of, read_latest_groups, read_latest_rows, write_batch
+from rankweave.streaming.versioned import (
+    BATCH,
+    bucket_of,
+    compact_latest_groups,
+    compact_latest_rows,
+    read_latest_groups,
+    read_latest_rows,
+    write_batch,
+)
 
 PRICE_COLUMNS = [KEY, "eod_date", "close", "adj_close", "volume", "loaded_at"]
+RETURNS_SCHEMA = "ticker_symbol STRING, eod_date DATE, adj_close DOUBLE, day_change DOUBLE"
+SCORES_SCHEMA = "ticker_symbol STRING, avg_return DOUBLE, sharpe_ratio DOUBLE"
+# Default number of batches between compactions of the logs.
+COMPACT_EVERY = 16
 
 
 def quote_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -59,32 +71,46 @@ def resolved_clean(spark: SparkSession, out_dir: str, hit: list[int] | None = No
     return read_latest_rows(spark, f"{out_dir}/clean_log", [KEY, "eod_date"], ["loaded_at"], EOD_PRICES, wanted)
 
 
-def _process(out_dir: str, with_returns: bool, with_scores: bool, buckets: int):
+def compact(spark: SparkSession, out_dir: str, upto: int, with_returns: bool, with_scores: bool) -> None:
+    """Snapshot the logs resolved up to batch ``upto`` (readers then skip older batches)."""
+    compact_latest_rows(spark, f"{out_dir}/clean_log", [KEY, "eod_date"], ["loaded_at"], EOD_PRICES, upto, bucketed=True)
+    if with_returns:
+        compact_latest_rows(spark, f"{out_dir}/returns_log", [KEY, "eod_date"], [BATCH], RETURNS_SCHEMA, upto)
+    if with_scores:
+        compact_latest_groups(spark, f"{out_dir}/scores_log", [KEY], SCORES_SCHEMA, upto)
+
+
+def _refresh_returns(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int, with_returns: bool, with_scores: bool, buckets: int) -> None:
+    touched = batch.select(KEY).distinct()
+    # At most `buckets` small ints reach the driver: the buckets to re-read.
+    hit = sorted(r[0] for r in touched.select(bucket_of(KEY, buckets)).distinct().collect())
+    clean = resolved_clean(spark, out_dir, hit, buckets).join(touched, KEY, "left_semi")
+    returns = changed_returns(clean).persist()
+    try:
+        if with_returns:
+            # Only returns whose day or previous day arrived in this batch change.
+            keys = batch.select(KEY, F.col("eod_date").alias("_changed")).distinct()
+            own = returns.join(keys, (returns[KEY] == keys[KEY]) & (returns["eod_date"] == keys["_changed"]), "left_semi")
+            after = returns.join(keys, (returns[KEY] == keys[KEY]) & (returns["_prev_date"] == keys["_changed"]), "left_semi")
+            write_batch(own.unionByName(after).distinct().drop("_prev_date"), f"{out_dir}/returns_log", batch_id)
+        if with_scores:
+            write_batch(return_scores_from_returns(returns.drop("_prev_date")), f"{out_dir}/scores_log", batch_id)
+    finally:
+        returns.unpersist()
+
+
+def _process(out_dir: str, with_returns: bool, with_scores: bool, buckets: int, compact_every: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
             _append_clean(batch, out_dir, batch_id, buckets)
-            if not (with_returns or with_scores):
-                return
-            touched = batch.select(KEY).distinct()
-            # At most `buckets` small ints reach the driver: the buckets to re-read.
-            hit = sorted(r[0] for r in touched.select(bucket_of(KEY, buckets)).distinct().collect())
-            clean = resolved_clean(spark, out_dir, hit, buckets).join(touched, KEY, "left_semi")
-            returns = changed_returns(clean).persist()
-            try:
-                if with_returns:
-                    # Only returns whose day or previous day arrived in this batch change.
-                    keys = batch.select(KEY, F.col("eod_date").alias("_changed")).distinct()
-                    own = returns.join(keys, (returns[KEY] == keys[KEY]) & (returns["eod_date"] == keys["_changed"]), "left_semi")
-                    after = returns.join(keys, (returns[KEY] == keys[KEY]) & (returns["_prev_date"] == keys["_changed"]), "left_semi")
-                    write_batch(own.unionByName(after).distinct().drop("_prev_date"), f"{out_dir}/returns_log", batch_id)
-                if with_scores:
-                    write_batch(return_scores_from_returns(returns.drop("_prev_date")), f"{out_dir}/scores_log", batch_id)
-            finally:
-                returns.unpersist()
+            if with_returns or with_scores:
+                _refresh_returns(spark, batch, out_dir, batch_id, with_returns, with_scores, buckets)
         finally:
             batch.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, out_dir, batch_id, with_returns, with_scores)
 
     return handle
 
@@ -108,6 +134,7 @@ def run_quote_stream(
     with_scores: bool = False,
     max_files_per_trigger: int = 1,
     buckets: int = BUCKETS,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Process every file available in ``landing_dir`` and stop (``availableNow``).
 
@@ -116,7 +143,7 @@ def run_quote_stream(
     """
     query = (
         quote_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(_process(out_dir, with_returns, with_scores, buckets))
+        .writeStream.foreachBatch(_process(out_dir, with_returns, with_scores, buckets, compact_every))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -135,13 +162,11 @@ def streamed_returns(spark: SparkSession, out_dir: str) -> DataFrame:
     A return row never disappears once written (quotes are only ever added or
     replaced), so an upsert by (ticker, date) keeps the table exact.
     """
-    schema = "ticker_symbol STRING, eod_date DATE, adj_close DOUBLE, day_change DOUBLE"
-    out = read_latest_rows(spark, f"{out_dir}/returns_log", [KEY, "eod_date"], [BATCH], schema, keep_order=True)
+    out = read_latest_rows(spark, f"{out_dir}/returns_log", [KEY, "eod_date"], [BATCH], RETURNS_SCHEMA, keep_order=True)
     return out.select(KEY, "eod_date", "adj_close", "day_change")
 
 
 def streamed_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     """Return scores, each ticker taken from the last batch that recomputed it."""
-    schema = "ticker_symbol STRING, avg_return DOUBLE, sharpe_ratio DOUBLE"
-    out = read_latest_groups(spark, f"{out_dir}/scores_log", [KEY], schema)
+    out = read_latest_groups(spark, f"{out_dir}/scores_log", [KEY], SCORES_SCHEMA)
     return out.select(KEY, "avg_return", "sharpe_ratio")

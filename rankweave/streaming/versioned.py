@@ -11,6 +11,12 @@ Readers resolve the log by key:
   upsert by key, for example the latest-loaded quote);
 * ``read_latest_groups``: per group, all rows written by the last batch that
   rewrote that group (a replace-by-group, for example one ticker's returns).
+
+Compaction (``compact_latest_rows``, ``compact_latest_groups``) writes the log
+resolved up to a batch as a snapshot beside it, ``<table>.snapshots/upto=<n>``.
+Readers then take the newest snapshot plus only the batches after it, so read cost
+stays bounded as batches accumulate. Nothing is deleted: older batch folders stay
+in place and are skipped by a partition filter on ``batch_id``.
 """
 
 from __future__ import annotations
@@ -24,9 +30,9 @@ from pyspark.sql.utils import AnalysisException
 from rankweave.operators.latest import latest_per_key
 
 BATCH = "batch_id"
-
-
 BUCKET = "bucket"
+UPTO = "upto"
+SNAPSHOTS = ".snapshots"
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -52,16 +58,82 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, bucket_key: str |
     )
 
 
-def read_log(spark: SparkSession, table_dir: str, schema: str | None = None, bucketed: bool = False) -> DataFrame | None:
-    """All batches of a log (with ``batch_id``, and ``bucket`` when bucketed), or None if empty."""
+def _extra(bucketed: bool) -> str:
+    return f", {BATCH} BIGINT" + (f", {BUCKET} INT" if bucketed else "")
+
+
+def latest_snapshot(
+    spark: SparkSession, table_dir: str, schema: str, bucketed: bool = False, before: int | None = None
+) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot of a log and the last batch it covers (-1 if none).
+
+    ``before`` ignores snapshots covering that batch or later (a compaction never
+    reads the snapshot it is about to replace).
+    """
+    path = table_dir + SNAPSHOTS
+    try:
+        snaps = spark.read.option("basePath", path).schema(schema + _extra(bucketed) + f", {UPTO} BIGINT").parquet(path)
+        if before is not None:
+            snaps = snaps.where(F.col(UPTO) < before)
+        upto = snaps.agg(F.max(UPTO)).first()[0]
+    except AnalysisException:
+        return None, -1
+    if upto is None:
+        return None, -1
+    return snaps.where(F.col(UPTO) == upto).drop(UPTO), int(upto)
+
+
+def read_log(
+    spark: SparkSession, table_dir: str, schema: str | None = None, bucketed: bool = False, before: int | None = None
+) -> DataFrame | None:
+    """All rows of a log (with ``batch_id``, and ``bucket`` when bucketed), or None if empty.
+
+    With a ``schema``, the newest snapshot (older than batch ``before``, if given) is
+    used for the batches it covers and only later batch folders are read.
+    """
+    snapshot, upto = (None, -1) if schema is None else latest_snapshot(spark, table_dir, schema, bucketed, before)
     try:
         reader = spark.read.option("basePath", table_dir)
         if schema is not None:
-            extra = f", {BATCH} BIGINT" + (f", {BUCKET} INT" if bucketed else "")
-            reader = reader.schema(schema + extra)
-        return reader.parquet(table_dir)
+            reader = reader.schema(schema + _extra(bucketed))
+        log = reader.parquet(table_dir)
     except AnalysisException:
-        return None
+        log = None
+    if log is not None and upto >= 0:
+        log = log.where(F.col(BATCH) > upto)
+    if snapshot is None:
+        return log
+    return snapshot if log is None else snapshot.unionByName(log)
+
+
+def write_snapshot(df: DataFrame, table_dir: str, upto: int, bucketed: bool = False) -> None:
+    """Write a resolved log (rows keep their ``batch_id``) as the snapshot up to ``upto``."""
+    writer = df.write.mode("overwrite")
+    if bucketed:
+        writer = writer.partitionBy(BUCKET)
+    writer.parquet(f"{table_dir}{SNAPSHOTS}/{UPTO}={upto}")
+
+
+def compact_latest_rows(
+    spark: SparkSession, table_dir: str, keys: Sequence[str], order: Sequence[str], schema: str, upto: int, bucketed: bool = False
+) -> None:
+    """Snapshot of the latest row per key over batches up to ``upto``."""
+    log = read_log(spark, table_dir, schema, bucketed, before=upto)
+    if log is None:
+        return
+    log = log.where(F.col(BATCH) <= upto)
+    values = [c for c in log.columns if c not in keys and c not in order]
+    write_snapshot(latest_per_key(log, keys, order, values).select(*log.columns), table_dir, upto, bucketed)
+
+
+def compact_latest_groups(spark: SparkSession, table_dir: str, group: Sequence[str], schema: str, upto: int) -> None:
+    """Snapshot of each group's rows from its last batch up to ``upto``."""
+    log = read_log(spark, table_dir, schema, before=upto)
+    if log is None:
+        return
+    log = log.where(F.col(BATCH) <= upto)
+    last = log.groupBy(*group).agg(F.max(BATCH).alias(BATCH))
+    write_snapshot(log.join(last, [*group, BATCH], "left_semi").select(*log.columns), table_dir, upto)
 
 
 def read_latest_rows(
