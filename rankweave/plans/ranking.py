@@ -325,21 +325,29 @@ def ranking_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def factor_score_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All six factor scores side by side, one row per ticker with any of them."""
+    """All six factor scores side by side, one row per ticker with any of them.
+
+    The six score tables are stacked as (ticker, factor, value) and pivoted by one
+    grouped aggregate (one shuffle with map-side partials) instead of a chain of
+    full outer joins, each of which would reshuffle on the coalesced key.
+    """
     prices, revenue, fcf, eps, nm = _inputs(spark, tables_dir, "eod_prices", "revenue", "fcf", "eps", "net_margin")
     clean = clean_prices(prices)
-    parts = [
-        return_scores_from_returns(returns_from_prices(clean)).select(KEY, "sharpe_ratio"),
-        revenue_scores_of(revenue).select(KEY, "sharpe_rev_growth"),
-        fcf_scores_of(fcf).select(KEY, "sharpe_fcfg"),
-        net_margin_scores_of(nm).select(KEY, "sharpe_nmg"),
-        eps_growth_scores_of(eps).select(KEY, "sharpe_depsg"),
-        pe_on_date(clean, eps, PE_AS_OF),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, KEY, "full_outer")
-    return out.select(KEY, "sharpe_ratio", "sharpe_rev_growth", "sharpe_fcfg", "sharpe_nmg", "sharpe_depsg", "price_to_deps")
+    parts = {
+        "sharpe_ratio": return_scores_from_returns(returns_from_prices(clean)),
+        "sharpe_rev_growth": revenue_scores_of(revenue),
+        "sharpe_fcfg": fcf_scores_of(fcf),
+        "sharpe_nmg": net_margin_scores_of(nm),
+        "sharpe_depsg": eps_growth_scores_of(eps),
+        "price_to_deps": pe_on_date(clean, eps, PE_AS_OF),
+    }
+    stacked = None
+    for name, df in parts.items():
+        part = df.select(KEY, F.lit(name).alias("_factor"), F.col(name).alias("_value"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked.groupBy(KEY).agg(
+        *[F.max(F.when(F.col("_factor") == name, F.col("_value"))).alias(name) for name in parts]
+    )
 
 
 def ranking_by_cutoff_year(spark: SparkSession, tables_dir: str) -> DataFrame:
