@@ -194,3 +194,19 @@ def test_crawl_matches_python_bfs(spark, data_root):
         expected = sorted((u, kind[u], h) for u, h in hops.items())
         got = sorted(tuple(r) for r in P.crawl_reachability(spark, tables).collect())
         assert got == expected
+
+
+def test_funding_export_writes_its_outputs(spark, sf001, scratch):
+    from rankweave.plans import companies as C
+
+    rows = P.funding_export(spark, sf001, scratch)
+    reached = {r.url for r in rows.select("url").distinct().collect()}
+    expected = sorted(r.line for r in C.funding_csv_lines(spark, sf001).collect() if r.url in reached)
+    written = sorted(r.value for r in spark.read.text(f"{scratch}/funding_csv").collect())
+    assert written == expected
+    rejects = spark.read.parquet(f"{scratch}/rejects").collect()
+    assert all(r.reason in ("not_json", "missing_key", "bad_round") for r in rejects)
+    unresolved = {r.href for r in spark.read.parquet(f"{scratch}/unresolved_profiles").collect()}
+    assert unresolved == {r.href for r in P.unresolved_profile_links(spark, sf001).collect()}
+    docs = {r.json_url for r in spark.read.parquet(f"{scratch}/unresolved_documents").collect()}
+    assert docs == {r.json_url for r in P.unresolved_json_links(spark, sf001).collect()}

@@ -171,3 +171,18 @@ def test_composite_ranking_reproduces_two_factor(spark, sf001):
     got = sorted((r.ticker_symbol, r.norm_rank) for r in combined.collect())
     expected = sorted((r.ticker_symbol, r.norm_rank) for r in R.two_factor_ranking(spark, sf001).collect())
     assert got == expected
+
+
+def test_four_factor_job_writes_side_outputs(spark, sf001, scratch):
+    result = R.run_four_factor_ranking(spark, sf001, scratch)
+    first = sorted(map(tuple, result.collect()))
+    for name in [
+        "return_scores", "revenue_scores", "screened_scores", "fcf_scores", "price_to_earnings",
+        "return_score_ranks", "revenue_score_ranks", "fcf_score_ranks", "price_to_earnings_ranks",
+    ]:
+        assert spark.read.parquet(f"{scratch}/{name}").count() > 0, name
+    ordered = [r.norm_rank for r in spark.read.parquet(f"{scratch}/norm_ranks").collect()]
+    assert ordered == sorted(ordered) and len(ordered) == len(first)
+    # A rerun replaces the tables with the same content.
+    again = R.run_four_factor_ranking(spark, sf001, scratch)
+    assert sorted(map(tuple, again.collect())) == first
