@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -223,3 +225,117 @@ def test_random_lines_match_reference(spark):
             assert strict == [ref_split(s, strict=True, **kw) for s in lines]
 
     check()
+
+
+def _files(tables, prefix):
+    files = pd.read_parquet(f"{tables}/delimited_files.parquet")
+    return files[files.path.str.startswith(prefix)].itertuples()
+
+
+def _lines(content):
+    body = content[:-1] if content.endswith("\n") else content
+    for no, line in enumerate(body.split("\n"), start=1):
+        yield no, line[:-1] if line.endswith("\r") else line
+
+
+def _records(content, sep=",", quote='"'):
+    """Reference record splitter: line ends outside quotes end a record."""
+    body = content[:-2] if content.endswith("\r\n") else content[:-1] if content.endswith("\n") else content
+    out, cur, inq, i = [], [], False, 0
+    while i < len(body):
+        ch = body[i]
+        if ch == quote:
+            inq = not inq
+        if not inq and ch in "\r\n":
+            if ch == "\r" and i + 1 < len(body) and body[i + 1] == "\n":
+                i += 1
+            out.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+        i += 1
+    out.append("".join(cur))
+    return out
+
+
+def _int(text):
+    t = text.strip(" \t\r\n\f\v")
+    if not t or not re.fullmatch(r"[+-]?[0-9]+", t):
+        return None
+    v = int(t)
+    return v if -(2**31) <= v < 2**31 else None
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_more_readers_match_python(spark, data_root, dataset):
+    tables = f"{data_root}/{dataset}"
+    tabbed = [
+        (f.file_id, no, *(line.split("\t") + [None] * 4)[:4])
+        for f in _files(tables, "exports/tabbed/") for no, line in _lines(f.content) if no > 2
+    ]
+    assert sorted(tuple(r) for r in D.read_tabbed_with_preamble(spark, tables).collect()) == sorted(tabbed)
+
+    addresses = []
+    for f in _files(tables, "exports/addresses/"):
+        for i, rec in enumerate(_records(f.content)[1:]):
+            fields = (ref_split(rec) + [None] * 3)[:3]
+            addresses.append((f.file_id, i, *fields))
+    got = sorted(tuple(r) for r in D.read_multiline_addresses(spark, tables).collect())
+    assert got == sorted(addresses)
+
+    positions = []
+    for f in _files(tables, "exports/records/"):
+        for no, line in _lines(f.content):
+            fields = ref_split(line)
+            if fields is None:
+                continue
+            fields = (fields + [None] * 4)[:4]
+            positions.append((f.file_id, no, fields[0], fields[1], fields[2], None if fields[3] is None else _int(fields[3])))
+    assert sorted(tuple(r) for r in D.map_by_position(spark, tables).collect()) == sorted(positions)
+
+    def bound(prefix, fields, normalise):
+        out = []
+        for f in _files(tables, prefix):
+            lines = list(_lines(f.content))
+            header = [normalise(h) for h in ref_split(lines[0][1])]
+            where = {out_name: (header.index(key) if key in header else None) for key, out_name in fields.items()}
+            for no, line in lines[1:]:
+                vals = ref_split(line)
+                if vals is None:
+                    continue
+                out.append((f.file_id, no, *[None if where[o] is None or where[o] >= len(vals) else vals[where[o]] for o in fields.values()]))
+        return out
+
+    headed = bound("exports/headed/", {"name": "name", "ordernumber": "orderNumber", "num": "num"}, lambda h: h.strip(" \t\r\n\f\v").lower())
+    headed = [(a, b, c, d, None if e is None else _int(e)) for a, b, c, d, e in headed]
+    assert sorted((tuple(r) for r in D.map_by_header(spark, tables).collect()), key=repr) == sorted(headed, key=repr)
+    renamed = bound("exports/renamed/", {"n": "name", "o": "orderNumber", "foo": "id"}, lambda h: h.lower())
+    assert sorted((tuple(r) for r in D.map_by_translation(spark, tables).collect()), key=repr) == sorted(renamed, key=repr)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_coerce_funding_types_matches_python(spark, data_root, dataset):
+    from decimal import Decimal
+
+    tables = f"{data_root}/{dataset}"
+    expected = []
+    for f in _files(tables, "exports/funding/"):
+        for no, line in _lines(f.content):
+            fields = ref_split(line)
+            if fields is None:
+                continue
+            fields = (fields + [None] * 12)[:12]
+            typed, ok = list(fields), True
+            for i in (7, 9, 10, 11):
+                text = (fields[i] or "").strip(" \t\r\n\f\v")
+                if text == "":
+                    typed[i] = None
+                elif re.fullmatch(r"[+-]?[0-9]+", text) and (i != 7 or len(text.lstrip("+-")) <= 20):
+                    typed[i] = Decimal(int(text)) if i == 7 else _int(text)
+                    ok = ok and typed[i] is not None
+                else:
+                    ok = False
+            if ok:
+                expected.append((f.file_id, no, *typed))
+    got = [tuple(r) for r in D.coerce_funding_types(spark, tables).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
