@@ -102,18 +102,20 @@ def growth(
     return x.select(*df.columns, change.alias(out))
 
 
-def global_ordinal(df: DataFrame, key: str, order: str, out: str = "idx") -> DataFrame:
+def global_ordinal(df: DataFrame, key: str, order: str, out: str = "idx", split: Column | None = None) -> DataFrame:
     """Gap-free 1-based ordinal over all rows in (key, order) order.
 
-    Computed without a global window: ``row_number`` within each key, plus the
-    number of rows of all keys sorting before it. The per-key count table is one row
-    per key and its running total is a distributed prefix sum.
+    Computed without a global window: ``row_number`` within each key (or within
+    each (key, split) slice, where ``split`` is monotone in ``order``), plus the
+    number of rows of all earlier keys or slices. That count table has one row per
+    key or slice and its running total is a distributed prefix sum.
     """
-    w = Window.partitionBy(key).orderBy(order)
-    local = df.withColumn("_rn", F.row_number().over(w))
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = prefix_sum(counts, [(key, False)], "_off", weight=F.col("_n"), inclusive=False)
-    return local.join(offsets.select(key, "_off"), key).select(
+    x = df.withColumn("_slice", F.lit(0) if split is None else split)
+    w = Window.partitionBy(key, "_slice").orderBy(order)
+    local = x.withColumn("_rn", F.row_number().over(w))
+    counts = x.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = prefix_sum(counts, [(key, False), ("_slice", False)], "_off", weight=F.col("_n"), inclusive=False)
+    return local.join(offsets.select(key, "_slice", "_off"), [key, "_slice"]).select(
         *df.columns, (F.col("_off") + F.col("_rn")).cast("long").alias(out)
     )
 

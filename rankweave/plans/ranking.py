@@ -497,7 +497,7 @@ def eps_ttm_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free global ordinal of clean price rows in (ticker, date) order."""
     clean = _clean(spark, tables_dir).select(KEY, "eod_date")
-    return global_ordinal(clean, KEY, "eod_date", "idx")
+    return global_ordinal(clean, KEY, "eod_date", "idx", split=F.year("eod_date"))
 
 
 # ------------------------------------------------------------------ approximate stats
