@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 2_000_000
+# Session setting that overrides ROWS_PER_TASK for every rank and running total.
+ROWS_PER_TASK_CONF = "rankweave.ranks.rowsPerTask"
 SAMPLE_PER_BUCKET = 40
 
 # An order spec is (column name, descending); nulls always sort last.
@@ -76,13 +78,17 @@ def prefix_sum(
     weight: Column | None = None,
     by: Sequence[str] = (),
     inclusive: bool = True,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Running total of ``weight`` (default 1, giving a row number) in ``order`` within ``by``.
 
     ``inclusive=False`` gives the total of the rows strictly before each row.
     ``df`` is counted once to pick the plan, so pass a materialised or cheap input.
+    ``rows_per_task`` defaults to the session setting ``rankweave.ranks.rowsPerTask``
+    or, without it, two million.
     """
+    if rows_per_task is None:
+        rows_per_task = int(df.sparkSession.conf.get(ROWS_PER_TASK_CONF, str(ROWS_PER_TASK)))
     w_col = F.lit(1).cast("long") if weight is None else weight.cast("long")
     x = df.withColumn("_w", w_col)
     frame_end = Window.currentRow if inclusive else -1
@@ -131,7 +137,7 @@ def rank_by(
     descending: bool = True,
     by: Sequence[str] = (),
     digits: int = 9,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Rank 1..n by ``score`` (best first when ``descending``), null scores last.
 

@@ -186,3 +186,15 @@ def test_four_factor_job_writes_side_outputs(spark, sf001, scratch):
     # A rerun replaces the tables with the same content.
     again = R.run_four_factor_ranking(spark, sf001, scratch)
     assert sorted(map(tuple, again.collect())) == first
+
+
+def test_bucketed_path_through_session_setting(spark, sf001):
+    base = sorted(map(tuple, R.four_factor_ranking_of(*R._inputs(spark, sf001, "eod_prices", "revenue", "fcf", "eps")).collect()))
+    spark.conf.set("rankweave.ranks.rowsPerTask", "3")
+    try:
+        bucketed = sorted(map(tuple, R.four_factor_ranking_of(*R._inputs(spark, sf001, "eod_prices", "revenue", "fcf", "eps")).collect()))
+        ordinal = sorted(map(tuple, R.series_ordinal(spark, sf001).collect()))
+    finally:
+        spark.conf.unset("rankweave.ranks.rowsPerTask")
+    assert bucketed == base
+    assert ordinal == sorted(map(tuple, R.series_ordinal(spark, sf001).collect()))
