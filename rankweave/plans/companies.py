@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankweave.functions.csv import csv_line
-from rankweave.operators.documents import FLAT_COLUMNS, flatten_funding, latest_successful, parse_documents
+from rankweave.operators.documents import (
+    FLAT_COLUMNS,
+    OFFICE_KEYS,
+    first_office,
+    flatten_funding,
+    latest_successful,
+    parse_documents,
+)
 from rankweave.operators.latest import in_utc_date, latest_per_key
 from rankweave.operators.series import with_previous
 from rankweave.session import cut_lineage, job_dir
@@ -102,11 +109,7 @@ def company_first_office(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_documents(ok.select("doc_id", "url", "fetched_at", "body"))
     usable = parsed.where(F.col("parsed") & F.col("offices").isNotNull())
     latest = latest_per_key(usable.select("url", "fetched_at", "doc_id", "offices"), ["url"], ["fetched_at", "doc_id"], ["offices"])
-    office = F.from_json(F.get(F.col("offices"), 0), "struct<city:string, state_code:string, country_code:string>")
-    empty = F.size("offices") == 0
-    return latest.select(
-        "url", *[F.when(empty, F.lit("")).otherwise(office[k]).alias(k) for k in ("city", "state_code", "country_code")]
-    )
+    return first_office(latest).select("url", *OFFICE_KEYS)
 
 
 def _whole(c: str):
