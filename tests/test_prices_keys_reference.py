@@ -37,6 +37,10 @@ def test_upsert_is_idempotent(spark, sf001):
     raw = read_table(spark, sf001, "eod_prices")
     again = P.merge_latest(spark, job_dir(spark, "eod_price_upsert", sf001, "prices"), raw)
     assert sorted(map(tuple, again.collect())) == first
+    # Re-applying only the older rows never replaces the newer ones.
+    older = raw.where(raw.loaded_at < "2012-07-01")
+    after_old = P.merge_latest(spark, job_dir(spark, "eod_price_upsert", sf001, "prices"), older)
+    assert sorted(map(tuple, after_old.collect())) == first
 
 
 def _plain(x: float) -> str:
