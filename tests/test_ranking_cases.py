@@ -198,3 +198,16 @@ def test_bucketed_path_through_session_setting(spark, sf001):
         spark.conf.unset("rankweave.ranks.rowsPerTask")
     assert bucketed == base
     assert ordinal == sorted(map(tuple, R.series_ordinal(spark, sf001).collect()))
+
+
+def test_input_partitioning_changes_nothing(spark, sf001):
+    from rankweave.plans.companies import funding_rounds_of
+
+    prices = R.read_table(spark, sf001, "eod_prices")
+    a = R.returns_from_prices(R.clean_prices(prices.repartition(1)))
+    b = R.returns_from_prices(R.clean_prices(prices.repartition(7, "loaded_at")))
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+    docs = R.read_table(spark, sf001, "company_docs")
+    x = funding_rounds_of(docs.repartition(1))[0]
+    y = funding_rounds_of(docs.repartition(5, "doc_id"))[0]
+    assert sorted(map(tuple, x.collect()), key=repr) == sorted(map(tuple, y.collect()), key=repr)
