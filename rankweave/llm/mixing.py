@@ -106,9 +106,9 @@ def mixed_documents(docs: DataFrame, **targets: object) -> DataFrame:
     )
     plan = mix(docs, **targets).groupBy(F.col("doc_id").alias("_id")).agg(F.min(F.struct("position", "size", places.alias("places"))).alias("p"))
     taken = plan.select("_id", F.explode("p.places").alias("x"), "p.size").where("x.words > 0 and 2 * x.words >= size").select("_id", F.col("x.at").alias("_at"))
-    # A repeated row must not land in one task with its copies, so the order ends on the id.
-    joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.repartitionByRange("_at", "_id").sortWithinPartitions("_at", "_id").select(docs.columns)
+    placed = docs.alias("d").join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t._id")))
+    order = [F.col("t._at"), F.col("t._id")]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("d.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,7 +159,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, lexicon_size: int
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), *batch.columns[1:]], names=["x", "toxic", "h"])
 
     got = sample.where("pmod(h, 2) = 1").select("text", "toxic", "h").mapInArrow(featurise, "x array<double>, toxic int, h long").orderBy("h").toArrow()
-    x = np.array(got["x"].to_pylist()).reshape(got.num_rows, -1)
+    x = np.array(got["x"].to_pylist()).reshape(got.num_rows, len(_features(None, insults)))
     y, fold = got["toxic"].to_numpy().astype(float), np.arange(got.num_rows) % 2
     held = np.zeros(len(y))
     for k in (0, 1):
