@@ -38,7 +38,7 @@ def compact(spark: SparkSession, out_dir: str, upto: int) -> None:
     """Snapshot the registry and the current rounds as of batch ``upto``."""
     registry = f"{out_dir}/registry_log"
     compact_latest_rows(spark, registry, ["url"], ["fetched_at", "doc_id"], REGISTRY_SCHEMA, upto)
-    winners = read_latest_rows(spark, registry, ["url"], ["fetched_at", "doc_id"], REGISTRY_SCHEMA)
+    winners = read_latest_rows(spark, registry, ["url"], ["fetched_at", "doc_id"], REGISTRY_SCHEMA, before=upto)
     rounds = read_log(spark, f"{out_dir}/rounds_log", ROUNDS_SCHEMA, before=upto)
     if rounds is None:
         return

@@ -62,18 +62,17 @@ def _append_clean(batch: DataFrame, out_dir: str, batch_id: int, buckets: int) -
     return latest
 
 
-def resolved_clean(spark: SparkSession, out_dir: str, hit: list[int] | None = None, buckets: int = BUCKETS) -> DataFrame | None:
+def resolved_clean(spark: SparkSession, out_dir: str, hit: tuple[int, list[int]] | None = None, before: int | None = None) -> DataFrame | None:
     """The clean table: latest-loaded row per (ticker, date) over the whole log.
 
-    ``hit`` limits it to the tickers hashing into those of the log's ``buckets``.
+    ``hit`` and ``before`` limit what is read, as in ``read_latest_rows``.
     """
-    wanted = list(range(buckets)) if hit is None else hit
-    return read_latest_rows(spark, f"{out_dir}/clean_log", [KEY, "eod_date"], ["loaded_at"], EOD_PRICES, wanted)
+    return read_latest_rows(spark, f"{out_dir}/clean_log", [KEY, "eod_date"], ["loaded_at"], EOD_PRICES, True, hit, before=before)
 
 
-def compact(spark: SparkSession, out_dir: str, upto: int, with_returns: bool, with_scores: bool) -> None:
+def compact(spark: SparkSession, out_dir: str, upto: int, with_returns: bool, with_scores: bool, buckets: int = BUCKETS) -> None:
     """Snapshot the logs resolved up to batch ``upto`` (readers then skip older batches)."""
-    compact_latest_rows(spark, f"{out_dir}/clean_log", [KEY, "eod_date"], ["loaded_at"], EOD_PRICES, upto, bucketed=True)
+    compact_latest_rows(spark, f"{out_dir}/clean_log", [KEY, "eod_date"], ["loaded_at"], EOD_PRICES, upto, KEY, buckets)
     if with_returns:
         compact_latest_rows(spark, f"{out_dir}/returns_log", [KEY, "eod_date"], [BATCH], RETURNS_SCHEMA, upto)
     if with_scores:
@@ -84,7 +83,7 @@ def _refresh_returns(spark: SparkSession, batch: DataFrame, out_dir: str, batch_
     touched = batch.select(KEY).distinct()
     # At most `buckets` small ints reach the driver: the buckets to re-read.
     hit = sorted(r[0] for r in touched.select(bucket_of(KEY, buckets)).distinct().collect())
-    clean = resolved_clean(spark, out_dir, hit, buckets).join(touched, KEY, "left_semi")
+    clean = resolved_clean(spark, out_dir, (buckets, hit), before=batch_id).join(touched, KEY, "left_semi")
     returns = changed_returns(clean).persist()
     try:
         if with_returns:
@@ -110,7 +109,7 @@ def _process(out_dir: str, with_returns: bool, with_scores: bool, buckets: int,
         finally:
             batch.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(spark, out_dir, batch_id, with_returns, with_scores)
+            compact(spark, out_dir, batch_id, with_returns, with_scores, buckets)
 
     return handle
 
@@ -151,9 +150,9 @@ def run_quote_stream(
     query.awaitTermination()
 
 
-def streamed_clean_prices(spark: SparkSession, out_dir: str, buckets: int = BUCKETS) -> DataFrame:
+def streamed_clean_prices(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean price table kept by the stream: latest-loaded row per (ticker, date)."""
-    return resolved_clean(spark, out_dir, buckets=buckets).select(*PRICE_COLUMNS)
+    return resolved_clean(spark, out_dir).select(*PRICE_COLUMNS)
 
 
 def streamed_returns(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ from rankweave.operators.latest import latest_per_key
 
 BATCH = "batch_id"
 BUCKET = "bucket"
+# How many buckets the writer of a row dealt its keys to.
+BUCKETS = "buckets"
 UPTO = "upto"
 SNAPSHOTS = ".snapshots"
 
@@ -44,22 +46,23 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, bucket_key: str |
     """Write one batch's rows; a replay of the same batch id replaces them.
 
     With ``bucket_key`` the rows are partitioned by a hash bucket of that key, so a
-    later reader that needs only some keys lists and reads only their buckets.
+    later reader that needs only some keys lists and reads only their buckets. The
+    number of buckets is stored beside them and may differ from batch to batch.
     """
     if bucket_key is None:
         df.write.mode("overwrite").parquet(f"{table_dir}/{BATCH}={batch_id}")
         return
-    (
-        df.withColumn(BUCKET, bucket_of(bucket_key, buckets))
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(f"{table_dir}/{BATCH}={batch_id}")
-    )
+    _in_buckets(df, bucket_key, buckets).write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(f"{table_dir}/{BATCH}={batch_id}")
+
+
+def _in_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Rows laid out by bucket; the range partitioning splits a bucket with very many rows."""
+    placed = df.withColumns({BUCKETS: F.lit(buckets), BUCKET: bucket_of(key, buckets)})
+    return placed.repartitionByRange(BUCKET, F.xxhash64(*df.columns))
 
 
 def _extra(bucketed: bool) -> str:
-    return f", {BATCH} BIGINT" + (f", {BUCKET} INT" if bucketed else "")
+    return f", {BATCH} BIGINT" + (f", {BUCKETS} INT, {BUCKET} INT" if bucketed else "")
 
 
 def latest_snapshot(
@@ -106,24 +109,26 @@ def read_log(
     return snapshot if log is None else snapshot.unionByName(log)
 
 
-def write_snapshot(df: DataFrame, table_dir: str, upto: int, bucketed: bool = False) -> None:
+def write_snapshot(df: DataFrame, table_dir: str, upto: int, bucket_key: str | None = None, buckets: int = 64) -> None:
     """Write a resolved log (rows keep their ``batch_id``) as the snapshot up to ``upto``."""
-    writer = df.write.mode("overwrite")
-    if bucketed:
-        writer = writer.partitionBy(BUCKET)
-    writer.parquet(f"{table_dir}{SNAPSHOTS}/{UPTO}={upto}")
+    path = f"{table_dir}{SNAPSHOTS}/{UPTO}={upto}"
+    if bucket_key is None:
+        df.write.mode("overwrite").parquet(path)
+    else:
+        rows = df.drop(BUCKETS, BUCKET)
+        _in_buckets(rows, bucket_key, buckets).write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(path)
 
 
 def compact_latest_rows(
-    spark: SparkSession, table_dir: str, keys: Sequence[str], order: Sequence[str], schema: str, upto: int, bucketed: bool = False
+    spark: SparkSession, table_dir: str, keys: Sequence[str], order: Sequence[str], schema: str, upto: int, bucket_key: str | None = None, buckets: int = 64
 ) -> None:
     """Snapshot of the latest row per key over batches up to ``upto``."""
-    log = read_log(spark, table_dir, schema, bucketed, before=upto)
+    log = read_log(spark, table_dir, schema, bucket_key is not None, before=upto)
     if log is None:
         return
     log = log.where(F.col(BATCH) <= upto)
     values = [c for c in log.columns if c not in keys and c not in order]
-    write_snapshot(latest_per_key(log, keys, order, values).select(*log.columns), table_dir, upto, bucketed)
+    write_snapshot(latest_per_key(log, keys, order, values).select(*log.columns), table_dir, upto, bucket_key, buckets)
 
 
 def compact_latest_groups(spark: SparkSession, table_dir: str, group: Sequence[str], schema: str, upto: int) -> None:
@@ -142,22 +147,26 @@ def read_latest_rows(
     keys: Sequence[str],
     order: Sequence[str],
     schema: str | None = None,
-    buckets: list[int] | None = None,
+    bucketed: bool = False,
+    hit: tuple[int, list[int]] | None = None,
     keep_order: bool = False,
+    before: int | None = None,
 ) -> DataFrame | None:
     """Per key, the row with the greatest ``order`` over every batch of the log.
 
     ``order`` may name ``batch_id`` (the last batch that wrote the key wins).
-    ``buckets`` (for a bucketed log) restricts the read to those hash buckets; the
-    filter is on the partition column, so other buckets' files are never listed
-    or read.
+    ``hit`` (for a bucketed log) names a number of buckets and those of them to read;
+    rows written with another number of buckets are all read. The filter is on the
+    partition columns, so other buckets' files are never read. ``before`` ignores
+    snapshots that cover that batch or later: a batch must not read its own, which a
+    stopped attempt may have left half written.
     """
-    log = read_log(spark, table_dir, schema, bucketed=buckets is not None)
+    log = read_log(spark, table_dir, schema, bucketed, before)
     if log is None:
         return None
-    if buckets is not None:
-        log = log.where(F.col(BUCKET).isin(buckets))
-    data = [c for c in log.columns if c not in (BATCH, BUCKET)]
+    if hit is not None:
+        log = log.where((F.col(BUCKETS) != hit[0]) | F.col(BUCKET).isin(hit[1]))
+    data = [c for c in log.columns if c not in (BATCH, BUCKETS, BUCKET)]
     values = [c for c in data if c not in keys and c not in order]
     out = latest_per_key(log, keys, order, values)
     return out.select(*data) if not keep_order else out.select(*data, *[o for o in order if o not in data])
