@@ -1,11 +1,10 @@
 """Company profile documents: JSON parsing, key checks and funding-round flattening.
 
-All parsing is JVM-side: ``json_object_keys`` tells a JSON object from anything
-else and lists which keys are present (so a present ``null`` is told apart from a
-missing key), and ``from_json`` with an explicit schema reads the values. Arrays
-are first read as ``array<string>``, which keeps each element's raw JSON text, so
-every element can be checked and parsed on its own and one bad funding round does
-not poison its document.
+All parsing is JVM-side and happens once: a body becomes one ``VARIANT`` value, from
+which a document's keys and values are read as a map. A map tells a key that is present
+with a null value from one that is missing, and its values keep their JSON types, so
+text that merely looks like an object is not taken for one. Every array element is
+checked on its own, and one bad funding round does not poison its document.
 """
 
 from __future__ import annotations
@@ -15,16 +14,8 @@ from pyspark.sql import functions as F
 
 from rankweave.operators.latest import latest_per_key
 
-TOP_SCHEMA = (
-    "struct<name:string, permalink:string, profile_url:string, homepage_url:string, "
-    "number_of_employees:bigint, total_money_raised:string, "
-    "offices:array<string>, funding_rounds:array<string>>"
-)
-OFFICE_SCHEMA = "struct<city:string, state_code:string, country_code:string>"
-ROUND_SCHEMA = (
-    "struct<raised_amount:string, raised_currency_code:string, funded_year:string, "
-    "funded_month:string, funded_day:string>"
-)
+_OBJECT, _ARRAY = "map<string,variant>", "array<variant>"
+TEXT_FIELDS = ["name", "permalink", "profile_url", "homepage_url", "total_money_raised"]
 # Keys a document must carry to be flattened, in the order a missing one is reported.
 REQUIRED_KEYS = [
     "name", "profile_url", "homepage_url", "funding_rounds", "total_money_raised", "number_of_employees", "offices",
@@ -39,34 +30,48 @@ FLAT_COLUMNS = [
 ]
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object (null or truncated text is not)."""
-    return F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}")
+def _as(value: Column, kind: str) -> Column:
+    """A variant as ``kind``; null for JSON null and for values of another type."""
+    return F.try_variant_get(value, "$", kind)
 
 
-def _missing(required: list[str], present: Column) -> Column:
-    """The required keys absent from ``present``, in the given order."""
-    return F.filter(F.array(*[F.lit(k) for k in required]), lambda k: ~F.array_contains(present, k))
+def _field(document: Column, key: str, kind: str = "string") -> Column:
+    return _as(F.try_element_at(document, F.lit(key)), kind)
+
+
+def _missing(required: list[str], document: Column) -> Column:
+    """The first of the ``required`` keys that an object lacks; null if it has them all."""
+    return F.coalesce(*[F.when(~F.map_contains_key(document, k), F.lit(k)) for k in required])
 
 
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``parsed`` and the typed top-level fields (null when not parsed)."""
-    parsed = is_json_object(F.col(body))
-    j = F.from_json(F.col(body), TOP_SCHEMA)
-    fields = ["name", "permalink", "profile_url", "homepage_url", "number_of_employees", "total_money_raised", "offices", "funding_rounds"]
-    return docs.select(
-        "*",
-        parsed.alias("parsed"),
-        F.when(parsed, F.json_object_keys(F.col(body))).alias("_keys"),
-        *[F.when(parsed, j[f]).alias(f) for f in fields],
-    ).select(
+    """Add ``parsed`` (the body is one JSON object), ``_document`` and the typed top-level fields.
+
+    White space around the object is fine; any other text beside it is not, nor is an
+    object that repeats a key. Fields are null when the body is not parsed, and arrays
+    also when the value is of another type.
+    """
+    # Spark's parser stops after the first value, so the body is parsed as the only element
+    # of an array, followed by a mark that the body cannot contain.
+    mark = F.xxhash64(body)
+    whole = F.concat(F.lit('{"body":['), body, F.lit('],"mark":'), mark.cast("string"), F.lit("}"))
+    # A generated column is computed once: the optimizer can copy no expression through it.
+    x = docs.withColumn("_json", F.explode(F.array(F.try_parse_json(whole))))
+    elements = F.try_variant_get("_json", "$.body", _ARRAY)
+    alone = (F.size(elements) == 1) & (F.try_variant_get("_json", "$.mark", "bigint") == mark)
+    x = x.withColumn("_document", F.explode(F.array(F.when(alone, F.try_variant_get("_json", "$.body[0]", _OBJECT)))))
+    document = F.col("_document")
+    x = x.select(
         *docs.columns,
-        "parsed",
-        "_keys",
-        *fields,
-        F.when(F.col("offices").isNotNull(), F.size("offices")).alias("office_count"),
-        F.when(F.col("funding_rounds").isNotNull(), F.size("funding_rounds")).alias("round_count"),
+        document.isNotNull().alias("parsed"),
+        "_document",
+        *[_field(document, k).alias(k) for k in TEXT_FIELDS],
+        _field(document, "number_of_employees", "bigint").alias("number_of_employees"),
+        _field(document, "offices", _ARRAY).alias("offices"),
+        _field(document, "funding_rounds", _ARRAY).alias("funding_rounds"),
     )
+    counts = {"office_count": "offices", "round_count": "funding_rounds"}
+    return x.withColumns({n: F.when(F.col(c).isNotNull(), F.size(c)) for n, c in counts.items()})
 
 
 def latest_successful(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -78,27 +83,19 @@ def latest_successful(docs: DataFrame, columns: list[str] | None = None) -> Data
 
 def document_checks(parsed: DataFrame) -> DataFrame:
     """Add ``reason`` ('not_json', 'missing_key' or null) and ``missing_key``."""
-    office0 = F.get(F.col("offices"), 0)
-    office_missing = F.when(
-        F.coalesce(F.size("offices"), F.lit(0)) > 0,
-        _missing(OFFICE_KEYS, F.coalesce(F.json_object_keys(office0), F.array().cast("array<string>"))),
-    ).otherwise(F.array().cast("array<string>"))
-    missing = F.concat(_missing(REQUIRED_KEYS, F.col("_keys")), office_missing)
-    first_missing = F.get(missing, 0)
-    return parsed.withColumn(
-        "reason",
-        F.when(~F.col("parsed"), F.lit("not_json")).when(first_missing.isNotNull(), F.lit("missing_key")),
-    ).withColumn("missing_key", F.when(F.col("parsed"), first_missing))
+    office = _as(F.get("offices", F.lit(0)), _OBJECT)
+    office_missing = F.when(F.col("office_count") > 0, _missing(OFFICE_KEYS, F.coalesce(office, F.create_map().cast(_OBJECT))))
+    missing = F.coalesce(_missing(REQUIRED_KEYS, F.col("_document")), office_missing)
+    return parsed.withColumn("missing_key", F.when(F.col("parsed"), missing)).withColumn(
+        "reason", F.when(~F.col("parsed"), F.lit("not_json")).when(F.col("missing_key").isNotNull(), F.lit("missing_key"))
+    )
 
 
 def first_office(parsed: DataFrame) -> DataFrame:
     """City, state and country of ``offices[0]`` as text; '' each when there is no office."""
-    office = F.from_json(F.get(F.col("offices"), 0), OFFICE_SCHEMA)
+    x = parsed.withColumn("_office", _as(F.get("offices", F.lit(0)), _OBJECT))
     empty = F.size("offices") == 0
-    return parsed.select(
-        "*",
-        *[F.when(empty, F.lit("")).otherwise(office[k]).alias(k) for k in OFFICE_KEYS],
-    )
+    return x.select(*parsed.columns, *[F.when(empty, F.lit("")).otherwise(_field(F.col("_office"), k)).alias(k) for k in OFFICE_KEYS])
 
 
 def explode_rounds(accepted: DataFrame) -> DataFrame:
@@ -107,16 +104,16 @@ def explode_rounds(accepted: DataFrame) -> DataFrame:
     ``posexplode`` (not the outer form) drops documents without rounds; each element
     keeps its array position as ``round_index``.
     """
-    x = accepted.select("*", F.posexplode("funding_rounds").alias("round_index", "_round"))
-    keys = F.json_object_keys(F.col("_round"))
-    r = F.from_json(F.col("_round"), ROUND_SCHEMA)
-    missing = _missing(ROUND_KEYS, keys)
+    x = accepted.select("*", F.posexplode("funding_rounds").alias("round_index", "_element"))
+    x = x.withColumn("_round", _as(F.col("_element"), _OBJECT))
+    funding = F.col("_round")
     return x.select(
-        "*",
-        keys.isNotNull().alias("_round_is_object"),
-        F.get(missing, 0).alias("_round_missing"),
-        *[r[k].alias(k) for k in ROUND_KEYS],
-    ).withColumn("round_index", F.col("round_index").cast("int"))
+        *accepted.columns,
+        F.col("round_index").cast("int"),
+        funding.isNotNull().alias("_round_is_object"),
+        _missing(ROUND_KEYS, funding).alias("_round_missing"),
+        *[_field(funding, k).alias(k) for k in ROUND_KEYS],
+    )
 
 
 def flatten_funding(latest: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -124,11 +121,14 @@ def flatten_funding(latest: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
 
     Returns (rounds, document rejects, round rejects). A document is rejected when
     it is not one JSON object or lacks a required key; a round is skipped when it is
-    not an object or lacks a round key, and only that round is lost.
+    not an object or lacks a round key, and only that round is lost. A document whose
+    ``offices`` or ``funding_rounds`` is no array has nothing to flatten: it gives no
+    rounds and no reject.
     """
     checked = document_checks(parse_documents(latest))
     doc_rejects = checked.where(F.col("reason").isNotNull())
-    accepted = first_office(checked.where(F.col("reason").isNull()))
+    arrays = F.col("offices").isNotNull() & F.col("funding_rounds").isNotNull()
+    accepted = first_office(checked.where(F.col("reason").isNull() & arrays))
     rounds = explode_rounds(accepted)
     good = F.col("_round_is_object") & F.col("_round_missing").isNull()
     round_rejects = rounds.where(~good).select(

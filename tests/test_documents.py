@@ -226,3 +226,34 @@ def test_hand_built_documents(spark):
     assert ("u1", "bad_round", None) in reasons and ("u1", "bad_round", "raised_currency_code") in reasons
     solo = [r for r in flat.collect() if r.url == "u2"]
     assert solo and all((r.city, r.state_code, r.country_code) == ("", "", "") for r in solo)
+
+
+def test_only_whole_objects_with_arrays_are_flattened(spark):
+    """Made-up bodies at the edge of what counts as one JSON object with its arrays."""
+    import datetime as dt
+
+    from rankweave.plans.companies import funding_rounds_of
+
+    entry = {"raised_amount": 1, "raised_currency_code": "USD", "funded_year": 2010, "funded_month": 1, "funded_day": 3}
+    doc = {
+        "name": "A", "profile_url": "p", "homepage_url": "h", "number_of_employees": 1, "total_money_raised": "$1",
+        "offices": [], "funding_rounds": [json.dumps(entry), entry],
+    }
+    body = json.dumps(doc)
+    bodies = {
+        "line break": f" {body}\n", "two objects": body + body, "two elements": f"{body},{body}", "text after": body + ' "}',
+        "closed early": body + '],"mark":0} {"body":[{}', "null offices": json.dumps(doc | {"offices": None}),
+        "object offices": json.dumps(doc | {"offices": {}}), "text rounds": json.dumps(doc | {"funding_rounds": "[]"}),
+    }
+    rows = [(i, u, dt.datetime(2012, 1, 1), 200, b) for i, (u, b) in enumerate(bodies.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, url string, fetched_at timestamp, http_status int, body string")
+    flat, doc_rejects, round_rejects = funding_rounds_of(docs)
+    assert [(r.url, r.round_index) for r in flat.collect()] == [("line break", 1)]
+    assert [(r.url, r.round_index, r.missing_key) for r in round_rejects.collect()] == [("line break", 0, None)]
+    assert {r.url for r in doc_rejects.collect()} == {"two objects", "two elements", "text after", "closed early"}
+
+
+def test_each_body_is_parsed_once(spark, tables):
+    for query in (C.parse_company_docs, C.funding_rounds):
+        plan = query(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parse_json") + plan.count("parseJson") == 1
