@@ -1,34 +1,25 @@
 """Distributed global ranks and running totals, rank combination and leaderboards.
 
-A global ``row_number()`` with no ``partitionBy`` runs in a single task. That is fine
-for a few million rows and wrong for an unbounded population, so ``prefix_sum``
-(and ``rank_by`` on top of it) switches to a bucketed plan above ``rows_per_task``:
-
-1. a bounded sample of the sort keys is sorted and cut into B boundary tuples;
-2. each row's bucket is the number of boundaries at or before it, compared
-   lexicographically by a plain Catalyst expression over literal boundaries, so
-   the assignment is deterministic even when a task is re-run;
-3. the running total is computed per bucket (B parallel window partitions, each
-   about ``rows_per_task`` rows, since the boundaries include the tie-breaking key
-   so even a huge tie group is split);
-4. per-bucket totals (B rows) give each bucket's offset, joined back by broadcast.
-
-Both paths give identical results; tests force the bucketed path on small inputs.
+A global ``row_number()`` with no ``partitionBy`` runs in a single task, so
+``prefix_sum`` (and ``rank_by`` on top of it) never uses one:
+
+1. the rows are range-partitioned on the whole sort key and written once, with the
+   number of their partition;
+2. the running total is computed within each partition;
+3. the totals of the partitions before, one row each, are added.
+
+The plan is the same at every size; only the number of partitions follows the data.
 """
 
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 2_000_000
-# Session setting that overrides ROWS_PER_TASK for every rank and running total.
-ROWS_PER_TASK_CONF = "rankweave.ranks.rowsPerTask"
-SAMPLE_PER_BUCKET = 40
+from rankweave.session import cut_lineage
 
 # An order spec is (column name, descending); nulls always sort last.
 OrderSpec = tuple[str, bool]
@@ -38,39 +29,6 @@ def _sort_exprs(order: Sequence[OrderSpec]) -> list[Column]:
     return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in order]
 
 
-def _at_or_after(order: Sequence[OrderSpec], boundary: Sequence) -> Column:
-    """Expression: the row sorts at or after the literal ``boundary`` tuple."""
-    result: Column = F.lit(True)
-    for (c, desc), t in reversed(list(zip(order, boundary))):
-        col = F.col(c)
-        if t is None:
-            # Nothing sorts strictly after null (nulls last); only null equals it.
-            after = F.lit(False)
-            equal = col.isNull()
-        else:
-            beyond = col < F.lit(t) if desc else col > F.lit(t)
-            after = col.isNull() | beyond
-            equal = col.eqNullSafe(F.lit(t))
-        result = after | (equal & result)
-    return result
-
-
-def _boundaries(df: DataFrame, order: Sequence[OrderSpec], n: int, buckets: int) -> list[tuple]:
-    cols = [c for c, _ in order]
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
-    sample = df.select(*cols).sample(fraction=fraction, seed=17).orderBy(*_sort_exprs(order)).collect()
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    picked = [tuple(sample[int(i * step)]) for i in range(1, buckets)]
-    # Drop repeated boundaries; they would only create empty buckets.
-    out: list[tuple] = []
-    for b in picked:
-        if not out or out[-1] != b:
-            out.append(b)
-    return out
-
-
 def prefix_sum(
     df: DataFrame,
     order: Sequence[OrderSpec],
@@ -78,55 +36,31 @@ def prefix_sum(
     weight: Column | None = None,
     by: Sequence[str] = (),
     inclusive: bool = True,
-    rows_per_task: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Running total of ``weight`` (default 1, giving a row number) in ``order`` within ``by``.
 
-    ``inclusive=False`` gives the total of the rows strictly before each row.
-    ``df`` is counted once to pick the plan, so pass a materialised or cheap input.
-    ``rows_per_task`` defaults to the session setting ``rankweave.ranks.rowsPerTask``
-    or, without it, two million.
+    ``inclusive=False`` gives the total of the rows strictly before each row. ``df`` is
+    computed once. ``partitions`` defaults to the session's number of shuffle partitions,
+    which adaptive execution lowers for small inputs.
     """
-    if rows_per_task is None:
-        rows_per_task = int(df.sparkSession.conf.get(ROWS_PER_TASK_CONF, str(ROWS_PER_TASK)))
-    w_col = F.lit(1).cast("long") if weight is None else weight.cast("long")
-    x = df.withColumn("_w", w_col)
+    x = df.withColumn("_w", F.lit(1).cast("long") if weight is None else weight.cast("long"))
+    # The order includes the tie-breaking key, so even a huge group of ties is split.
+    sort = _sort_exprs([(b, False) for b in by] + list(order))
+    ranged = x.repartitionByRange(*sort) if partitions is None else x.repartitionByRange(partitions, *sort)
+    # Range bounds come from a sample, so the partition numbers only hold once written.
+    parts = cut_lineage(ranged.withColumn("_part", F.spark_partition_id()))
     frame_end = Window.currentRow if inclusive else -1
-    n = x.count()
-    if n <= rows_per_task:
-        w = Window.partitionBy(*by).orderBy(*_sort_exprs(order)).rowsBetween(Window.unboundedPreceding, frame_end)
-        res = x.withColumn(out, F.coalesce(F.sum("_w").over(w), F.lit(0)).cast("long"))
-        return res.drop("_w")
-
-    buckets = min(4096, math.ceil(n / rows_per_task))
-    full_order = [(b, False) for b in by] + list(order)
-    bounds = _boundaries(x, full_order, n, buckets)
-    bucket = functools.reduce(
-        lambda acc, b: acc + F.when(_at_or_after(full_order, b), 1).otherwise(0),
-        bounds,
-        F.lit(0),
-    )
-    x = x.withColumn("_b", bucket)
-    w = (
-        Window.partitionBy("_b", *by)
-        .orderBy(*_sort_exprs(order))
-        .rowsBetween(Window.unboundedPreceding, frame_end)
-    )
-    local = x.withColumn("_local", F.coalesce(F.sum("_w").over(w), F.lit(0)))
-    totals = x.groupBy("_b", *by).agg(F.sum("_w").alias("_t"))
-    offsets = totals.select(
-        "_b",
-        *by,
-        F.coalesce(
-            F.sum("_t").over(Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
+    within = Window.partitionBy("_part", *by).orderBy(*_sort_exprs(order)).rowsBetween(Window.unboundedPreceding, frame_end)
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.groupBy("_part", *by).agg(F.sum("_w").alias("_t"))
+    offsets = totals.select("_part", *by, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    local = parts.withColumn("_local", F.coalesce(F.sum("_w").over(within), F.lit(0))).alias("x")
+    same = functools.reduce(
+        lambda a, b: a & b, [F.col(f"x.{c}").eqNullSafe(F.col(f"o.{c}")) for c in by], F.col("x._part") == F.col("o._part")
     )
-    if not by:
-        # One row per bucket: a proven bound, so broadcasting is safe.
-        offsets = F.broadcast(offsets)
-    res = local.join(offsets, ["_b", *by]).withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
-    return res.select(*df.columns, out)
+    total = (F.col("_off") + F.col("_local")).cast("long")
+    return local.join(offsets.alias("o"), same).select(*[F.col(f"x.{c}") for c in df.columns], total.alias(out))
 
 
 def rank_by(
@@ -137,7 +71,7 @@ def rank_by(
     descending: bool = True,
     by: Sequence[str] = (),
     digits: int = 9,
-    rows_per_task: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Rank 1..n by ``score`` (best first when ``descending``), null scores last.
 
@@ -151,7 +85,7 @@ def rank_by(
         [("_score_r", descending), (key, False)],
         rank_col,
         by=by,
-        rows_per_task=rows_per_task,
+        partitions=partitions,
     )
     return ranked.drop("_score_r")
 

@@ -6,6 +6,7 @@ the previous calendar period: gaps are bridged.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +36,9 @@ def with_previous(
     the order column, which must be monotone in ``order``): the lag then runs per
     (key, split) slice, and the first row of each slice takes the last row of the
     key's previous non-empty slice from a small per-slice table. The big input is
-    shuffled once, on (key, split); the slice table is one row per slice.
+    shuffled once, on (key, split), and joined with the slice table as it lies; the
+    slice table is one row per slice. Rows with a null key belong to no series and are
+    left out.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if split is None:
@@ -45,7 +48,10 @@ def with_previous(
             out = out.withColumn(prev_order_col, F.lag(order).over(w))
         return out
 
-    sliced = df.withColumn("_slice", split)
+    # The filter sits on the shared input: the join below infers it for both sides, and
+    # they stay identical and share one exchange.
+    sliced = df.where(functools.reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])).withColumn("_slice", split)
+    sliced = sliced.where(F.col("_slice").isNotNull())
     w = Window.partitionBy(*keys, "_slice").orderBy(order)
     inner = (
         sliced.withColumn("_lag", F.lag(value).over(w))
@@ -63,9 +69,7 @@ def with_previous(
         F.col("_slice").alias("_carry_slice"),
         F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_carry"),
     )
-    # Null-safe key equality: no inferred not-null filter is pushed into one branch
-    # only, so both branches stay identical and share one exchange.
-    cond = [inner[k].eqNullSafe(carry[f"_carry_{i}"]) for i, k in enumerate(keys)]
+    cond = [inner[k] == carry[f"_carry_{i}"] for i, k in enumerate(keys)]
     cond.append(inner["_slice"] == carry["_carry_slice"])
     joined = inner.join(carry, cond, "left")
     extra = []
@@ -102,22 +106,12 @@ def growth(
     return x.select(*df.columns, change.alias(out))
 
 
-def global_ordinal(df: DataFrame, key: str, order: str, out: str = "idx", split: Column | None = None) -> DataFrame:
+def global_ordinal(df: DataFrame, key: str, order: str, out: str = "idx") -> DataFrame:
     """Gap-free 1-based ordinal over all rows in (key, order) order.
 
-    Computed without a global window: ``row_number`` within each key (or within
-    each (key, split) slice, where ``split`` is monotone in ``order``), plus the
-    number of rows of all earlier keys or slices. That count table has one row per
-    key or slice and its running total is a distributed prefix sum.
+    A distributed row number: a key with very many rows is split over several tasks.
     """
-    x = df.withColumn("_slice", F.lit(0) if split is None else split)
-    w = Window.partitionBy(key, "_slice").orderBy(order)
-    local = x.withColumn("_rn", F.row_number().over(w))
-    counts = x.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = prefix_sum(counts, [(key, False), ("_slice", False)], "_off", weight=F.col("_n"), inclusive=False)
-    return local.join(offsets.select(key, "_slice", "_off"), [key, "_slice"]).select(
-        *df.columns, (F.col("_off") + F.col("_rn")).cast("long").alias(out)
-    )
+    return prefix_sum(df, [(key, False), (order, False)], out)
 
 
 def ordered_series(df: DataFrame, key: str, order: Sequence[str] | str) -> DataFrame:

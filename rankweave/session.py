@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,13 +37,14 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, tables_dir: str, *parts: str) -> str:
-    """The output folder of ``job`` run over ``tables_dir``.
+    """The output folder of ``job`` run over ``tables_dir`` by this application.
 
     Stable for the same input, so a rerun replaces its earlier output, and distinct
-    for different inputs, so runs over other tables never overwrite each other.
+    for different inputs and applications, so runs over other tables or beside this
+    one never overwrite each other.
     """
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return workspace(spark, job, tag, *parts)
+    return workspace(spark, job, spark.sparkContext.applicationId, tag, *parts)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -61,10 +63,11 @@ def run_concurrently(tasks: list[Callable[[], DataFrame]]) -> list[DataFrame]:
 
     Independent branches of a job (for example one score table per factor) then
     share the cluster instead of waiting for each other; each branch is still an
-    ordinary Spark job with its own stages.
+    ordinary Spark job with its own stages, in the caller's job group and pool.
     """
     if len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(t) for t in tasks]
+        own = inheritable_thread_target(SparkSession.getActiveSession())
+        futures = [pool.submit(own(t)) for t in tasks]
         return [f.result() for f in futures]

@@ -108,23 +108,30 @@ def test_ties_rank_in_key_order(spark):
 
 
 @pytest.mark.parametrize("descending", [True, False])
-def test_bucketed_ranks_equal_single_task_ranks(spark, descending):
+def test_ranks_do_not_depend_on_partitions(spark, descending):
     random.seed(11)
-    rows = [(f"K{i:04d}", random.choice([None, 1.0, 2.5, random.random()]), random.choice(["x", "y"])) for i in range(700)]
+    rows = [(f"K{i:04d}", random.choice([None, 1.0, 2.5, random.random()]), random.choice(["x", "y", None])) for i in range(700)]
     df = spark.createDataFrame(rows, "k string, s double, g string").repartition(5)
-    single = rank_by(df, "s", "k", "r", descending=descending)
-    bucketed = rank_by(df, "s", "k", "r", descending=descending, rows_per_task=50)
-    assert sorted(map(tuple, single.collect())) == sorted(map(tuple, bucketed.collect()))
-    ranks = sorted(r.r for r in bucketed.collect())
-    assert ranks == list(range(1, 701))
-    by_single = rank_by(df, "s", "k", "r", by=("g",))
-    by_bucketed = rank_by(df, "s", "k", "r", by=("g",), rows_per_task=40)
-    assert sorted(map(tuple, by_single.collect())) == sorted(map(tuple, by_bucketed.collect()))
+    single = rank_by(df, "s", "k", "r", descending=descending, partitions=1)
+    split = rank_by(df, "s", "k", "r", descending=descending, partitions=40)
+    assert sorted(map(tuple, single.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+    assert sorted(r.r for r in split.collect()) == list(range(1, 701))
+    ordered = sorted(rows, key=lambda r: (r[1] is None, (-1 if descending else 1) * round(r[1] or 0, 9), r[0]))
+    assert {r.k: r.r for r in single.collect()} == {k: i for i, (k, *_) in enumerate(ordered, 1)}
+    by_single = rank_by(df, "s", "k", "r", by=("g",), partitions=1)
+    by_split = rank_by(df, "s", "k", "r", by=("g",), partitions=40)
+    assert sorted(map(tuple, by_single.collect()), key=repr) == sorted(map(tuple, by_split.collect()), key=repr)
+
+
+def test_ranks_over_thousands_of_partitions(spark):
+    df = spark.range(9_000).select(F.col("id").cast("string").alias("k"), F.hash("id").cast("double").alias("s"))
+    ranks = [r.r for r in rank_by(df, "s", "k", "r", partitions=3_000).select("r").collect()]
+    assert sorted(ranks) == list(range(1, 9_001))
 
 
 def test_prefix_sum_weighted_and_ordinal(spark):
     df = spark.createDataFrame([("b", 2), ("a", 3), ("c", 1)], "k string, n long")
-    got = {r.k: r.o for r in prefix_sum(df, [("k", False)], "o", weight=F.col("n"), inclusive=False, rows_per_task=1).collect()}
+    got = {r.k: r.o for r in prefix_sum(df, [("k", False)], "o", weight=F.col("n"), inclusive=False, partitions=3).collect()}
     assert got == {"a": 0, "b": 3, "c": 5}
     s = spark.createDataFrame([("b", dt.date(2012, 1, 2)), ("a", dt.date(2012, 1, 3)), ("a", dt.date(2012, 1, 2))], "k string, d date")
     assert sorted((r.k, r.idx) for r in global_ordinal(s, "k", "d").collect()) == [("a", 1), ("a", 2), ("b", 3)]
@@ -188,18 +195,6 @@ def test_four_factor_job_writes_side_outputs(spark, sf001, scratch):
     assert sorted(map(tuple, again.collect())) == first
 
 
-def test_bucketed_path_through_session_setting(spark, sf001):
-    base = sorted(map(tuple, R.four_factor_ranking_of(*R._inputs(spark, sf001, "eod_prices", "revenue", "fcf", "eps")).collect()))
-    spark.conf.set("rankweave.ranks.rowsPerTask", "3")
-    try:
-        bucketed = sorted(map(tuple, R.four_factor_ranking_of(*R._inputs(spark, sf001, "eod_prices", "revenue", "fcf", "eps")).collect()))
-        ordinal = sorted(map(tuple, R.series_ordinal(spark, sf001).collect()))
-    finally:
-        spark.conf.unset("rankweave.ranks.rowsPerTask")
-    assert bucketed == base
-    assert ordinal == sorted(map(tuple, R.series_ordinal(spark, sf001).collect()))
-
-
 def test_input_partitioning_changes_nothing(spark, sf001):
     from rankweave.plans.companies import funding_rounds_of
 
