@@ -20,10 +20,15 @@ def trim_ws(c: Column) -> Column:
 def quote_field(c: Column, quote: str = '"', escape: str | None = None) -> Column:
     """Wrap a non-null value in ``quote``; inner quotes are doubled (or escaped with ``escape``).
 
+    An escape character in the value is escaped as well, so that it reads back as itself.
+
     A null stays null, so ``csv_line`` can leave it bare.
     """
     esc = quote if escape is None else escape
-    inner = F.replace(c.cast("string"), F.lit(quote), F.lit(esc + quote))
+    inner = c.cast("string")
+    if esc != quote:
+        inner = F.replace(inner, F.lit(esc), F.lit(esc + esc))
+    inner = F.replace(inner, F.lit(quote), F.lit(esc + quote))
     return F.when(c.isNull(), F.lit(None)).otherwise(F.concat(F.lit(quote), inner, F.lit(quote)))
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DATE_FORMAT = "dd-MMM-yyyy"
-TIMESTAMP_FORMAT = "dd-MMM-yyyy HH:mm:ss"
 
 
 def plain_decimal(x: Column) -> Column:
@@ -47,9 +46,16 @@ def plain_decimal(x: Column) -> Column:
     return F.when(x.isNull(), F.lit(None)).when(F.isnan(x) | (F.abs(x) == float("inf")), s).when(is_sci, spelled).otherwise(s)
 
 
-def utc_text(ts: Column, fmt: str = TIMESTAMP_FORMAT) -> Column:
-    """Format a timestamp's UTC wall-clock time, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
+def utc_text(ts: Column) -> Column:
+    """A timestamp's UTC wall-clock time as ``dd-MMM-yyyy HH:mm:ss``, whatever the session time zone.
+
+    Works on the seconds since the epoch: a time zone with daylight saving has no name
+    for some UTC times, so none may pass through one.
+    """
+    seconds = F.floor(F.unix_micros(ts) / F.lit(1_000_000))
+    day, rest = F.floor(seconds / F.lit(86_400)), F.pmod(seconds, F.lit(86_400))
+    clock = [F.lpad(F.floor(part).cast("string"), 2, "0") for part in (rest / 3600, F.pmod(rest / 60, F.lit(60)), F.pmod(rest, F.lit(60)))]
+    return F.concat(F.date_format(F.date_from_unix_date(day.cast("int")), DATE_FORMAT), F.lit(" "), F.concat_ws(":", *clock))
 
 
 def default_format(field: T.StructField) -> Callable[[Column], Column]:
@@ -58,7 +64,7 @@ def default_format(field: T.StructField) -> Callable[[Column], Column]:
         return lambda c: F.date_format(c, DATE_FORMAT)
     if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
         if isinstance(t, T.TimestampNTZType):
-            return lambda c: F.date_format(c, TIMESTAMP_FORMAT)
+            return lambda c: F.concat(F.date_format(c.cast("date"), DATE_FORMAT), F.lit(" "), F.substring(c.cast("string"), 12, 8))
         return lambda c: utc_text(c)
     if isinstance(t, (T.DoubleType, T.FloatType)):
         return lambda c: plain_decimal(c.cast("double"))

@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _WS = re.compile(r"[ \t\n\r\f]+")
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
 _RAW_TEXT = {"script", "style"}
+_LISTS = {"ul", "ol", "menu"}
 
 
 def clean_text(text: str) -> str:
@@ -49,6 +50,9 @@ class _PageScanner(HTMLParser):
     ``container``: (tag or None, attribute, exact value) selecting the first element
     in document order; ``item_tag``: 'li' to collect list items (text + first link),
     'a' to collect links (text + href). With no container, every link is collected.
+
+    Open items form a stack: an item that holds a nested list keeps the text and the
+    first link of all that lies inside it.
     """
 
     def __init__(self, container, item_tag):
@@ -59,8 +63,9 @@ class _PageScanner(HTMLParser):
         self.depth = 0
         self.container_tag = None
         self.raw = 0
+        self.lists = 0
         self.items: list[dict] = []
-        self.item = None
+        self.open: list[dict] = []
 
     def _matches(self, tag, attrs) -> bool:
         want_tag, attr, value = self.container
@@ -80,16 +85,16 @@ class _PageScanner(HTMLParser):
             return
         if self.container_tag is not None and tag == self.container_tag:
             self.depth += 1
-        if self.item_tag == "li":
-            if tag == "li":
-                self._close_item()
-                self.item = {"text": [], "href": None, "has_link": False}
-            elif tag == "a" and self.item is not None and not self.item["has_link"]:
-                self.item["has_link"] = True
-                self.item["href"] = dict(attrs).get("href")
-        elif tag == "a":
-            self._close_item()
-            self.item = {"text": [], "href": dict(attrs).get("href"), "has_link": True}
+        if tag in _LISTS:
+            self.lists += 1
+        if tag == self.item_tag:
+            # An item ends where the next one of its own list starts; links never nest.
+            self._close(self.lists if tag == "li" else 0)
+            self._start()
+        if tag == "a":
+            for item in self.open:
+                if not item["has_link"]:
+                    item["has_link"], item["href"] = True, dict(attrs).get("href")
 
     def handle_endtag(self, tag):
         if tag in _RAW_TEXT:
@@ -97,29 +102,37 @@ class _PageScanner(HTMLParser):
             return
         if self.state != "inside":
             return
-        if self.item_tag == "li" and tag == "li":
-            self._close_item()
-        elif self.item_tag == "a" and tag == "a":
-            self._close_item()
+        if tag == self.item_tag:
+            self._close(self.lists if tag == "li" else 0)
+        if tag in _LISTS:
+            self._close(self.lists)
+            self.lists = max(0, self.lists - 1)
         if self.container_tag is not None and tag == self.container_tag:
             self.depth -= 1
             if self.depth == 0:
-                self._close_item()
+                self.open.clear()
                 self.state = "after"
 
     def handle_data(self, data):
-        if self.raw or self.item is None or self.state != "inside":
+        if self.raw or self.state != "inside":
             return
-        self.item["text"].append(data)
+        for item in self.open:
+            item["text"].append(data)
 
-    def _close_item(self):
-        if self.item is not None and self.item["has_link"]:
-            self.items.append(self.item)
-        self.item = None
+    def _start(self):
+        item = {"text": [], "href": None, "has_link": False, "list": self.lists}
+        self.items.append(item)
+        self.open.append(item)
+
+    def _close(self, level):
+        """End the open items of the list at ``level`` and of the lists inside it."""
+        if self.item_tag == "li":
+            self.open = [item for item in self.open if item["list"] < level]
+        else:
+            self.open.clear()
 
     def result(self):
-        self._close_item()
-        return self.items
+        return [item for item in self.items if item["has_link"]]
 
 
 def scan(html: str | None, base: str | None, container, item_tag: str) -> list[dict]:

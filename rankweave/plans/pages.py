@@ -34,15 +34,17 @@ def listing_items(pages: DataFrame) -> DataFrame:
 
 
 def document_links(items: DataFrame, pages: DataFrame, text_contains: str = "JSON") -> DataFrame:
-    """For each listed item, the links in its profile page's ``col3`` whose text contains the marker."""
-    profiles = pages.where(F.col("html").contains("col3")).select(F.col("url").alias("href"), F.col("html"))
-    joined = items.join(profiles, "href")
-    links = extract_items(PROFILE_COLUMN, "a")(F.col("html"), F.col("href"))
-    matching = F.filter(links, lambda link: link["text"].contains(text_contains))
-    x = joined.select("page_id", "item_index", "name", "href", F.posexplode(matching).alias("link_index", "link"))
-    return x.select(
-        "page_id", "item_index", F.col("link_index").cast("int"), "name", "href", F.col("link.href").alias("json_url")
+    """For each listed item, the links in its profile page's ``col3`` whose text contains the marker.
+
+    Each page is parsed once where it is read; only its short links are shuffled.
+    """
+    profiles = pages.where(F.col("html").contains("col3"))
+    found = extract_items(PROFILE_COLUMN, "a")(F.col("html"), F.col("url"))
+    matching = F.filter(found, lambda link: link["text"].contains(text_contains))
+    links = profiles.select(F.col("url").alias("href"), F.posexplode(matching).alias("link_index", "link")).select(
+        "href", F.col("link_index").cast("int"), F.col("link.href").alias("json_url")
     )
+    return items.join(links, "href").select("page_id", "item_index", "link_index", "name", "href", "json_url")
 
 
 def company_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,11 +88,11 @@ def reachability(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None
     Each round joins only the newest frontier with the edge table and anti-joins the
     urls already reached; rounds stop when a frontier is empty, which must happen
     because every round adds new urls from a finite set. The driver loop runs once
-    per hop of the graph's depth (``max_hops`` can stop it earlier), and every round
-    is cut from the lineage so the plan does not grow with the number of rounds.
+    per hop of the graph's depth (``max_hops`` can stop it earlier). Every round writes
+    only the urls that it adds.
     """
-    reached = cut_lineage(seeds.select("url").distinct().withColumn("hops", F.lit(0)))
-    frontier = reached
+    frontier = cut_lineage(seeds.select("url").distinct().withColumn("hops", F.lit(0)))
+    reached = frontier
     hop = 0
     while max_hops is None or hop < max_hops:
         hop += 1
@@ -98,7 +100,7 @@ def reachability(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None
         new = cut_lineage(step.join(reached, "url", "left_anti").withColumn("hops", F.lit(hop)))
         if new.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(new))
+        reached = reached.unionByName(new)
         frontier = new
     return reached
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankweave.functions.formats import format_columns
@@ -21,36 +21,31 @@ MICROS_PER_DAY = 86_400_000_000
 UPSERT_SPLIT = dt.date(2012, 7, 1)
 
 
-def split_accepted(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted latest rows (both prices present and above zero) and rejects with a reason."""
-    reason = (
+def reject_reason() -> Column:
+    """Why a latest row is unusable; null when both prices are present and above zero."""
+    return (
         F.when(F.col("close").isNull(), F.lit("close_null"))
         .when(F.col("adj_close").isNull(), F.lit("adj_close_null"))
         .when(F.col("close") <= 0, F.lit("close_not_positive"))
         .when(F.col("adj_close") <= 0, F.lit("adj_close_not_positive"))
     )
-    tagged = latest.withColumn("reason", reason)
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
 def load_clean_prices(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Load a raw quote feed into ``out_dir/clean`` (partitioned by year) and ``out_dir/quarantine``.
+    """Load a raw quote feed into a table at ``out_dir``, clean and quarantined rows apart.
 
-    The latest-loaded row of each (ticker, date) decides: if it is unusable the key
-    has no clean row, and an older version is never used instead. Reruns replace
-    both outputs.
+    The table is partitioned by ``status`` (``clean`` or ``quarantine``) and ``year``, so
+    one pass writes both parts and readers of one never open the other; quarantined rows
+    carry a ``reason``. The latest-loaded row of each (ticker, date) decides: if it is
+    unusable the key has no clean row, and an older version is never used instead. A
+    rerun replaces the table. Returns the clean rows.
     """
-    raw = spark.read.schema(EOD_PRICES).parquet(source)
-    latest = cut_lineage(clean_prices(raw))
-    accepted, rejected = split_accepted(latest)
-    replace_table(rejected, f"{out_dir}/quarantine")
-    clean = replace_table(
-        accepted.withColumn("year", F.year("eod_date")),
-        f"{out_dir}/clean",
-        partition_by=["year"],
-        sort_by=[KEY, "eod_date"],
+    latest = clean_prices(spark.read.schema(EOD_PRICES).parquet(source)).withColumn("reason", reject_reason())
+    tagged = latest.withColumns(
+        {"status": F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"), "year": F.year("eod_date")}
     )
-    return clean.select(*PRICE_COLUMNS)
+    table = replace_table(tagged, out_dir, partition_by=["status", "year"], sort_by=[KEY, "eod_date"])
+    return table.where(F.col("status") == "clean").select(*PRICE_COLUMNS)
 
 
 def eod_price_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,16 +57,18 @@ def eod_price_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_latest(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` into the month-partitioned price table at ``table_dir``, in place.
 
-    Only the months the batch touches are rewritten (dynamic partition overwrite).
+    Only the months the batch touches are read and rewritten (dynamic partition
+    overwrite); their dates, one per month, pass through the driver so that the scan
+    can skip all other partitions.
     Each key keeps the row with the latest ``loaded_at`` among table and batch, so
     an older row never replaces a newer one and applying a batch twice changes
     nothing. The merged months are materialised before the overwrite, so the write
     never reads the files it replaces.
     """
     batch = batch.withColumn("eod_month", F.trunc("eod_date", "month"))
-    current = spark.read.parquet(table_dir)
-    months = batch.select("eod_month").distinct()
-    touched = current.join(F.broadcast(cut_lineage(months)), "eod_month", "left_semi")
+    current = spark.read.schema(f"{EOD_PRICES}, eod_month DATE").parquet(table_dir)
+    months = [r[0] for r in batch.select("eod_month").distinct().collect()]
+    touched = current.where(F.col("eod_month").isin(months))
     merged = latest_per_key(
         touched.select(*PRICE_COLUMNS, "eod_month").unionByName(batch.select(*PRICE_COLUMNS, "eod_month")),
         [KEY, "eod_date"],
@@ -87,7 +84,7 @@ def merge_latest(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataF
         .partitionBy("eod_month")
         .parquet(table_dir)
     )
-    return spark.read.parquet(table_dir).select(*PRICE_COLUMNS)
+    return spark.read.schema(f"{EOD_PRICES}, eod_month DATE").parquet(table_dir).select(*PRICE_COLUMNS)
 
 
 def eod_price_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def replace_table(
@@ -34,12 +35,21 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    # The known schema reads back an empty result too, which leaves no file to infer it from.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_lines(df: DataFrame, line_col: str, path: str) -> None:
-    """Write one text line per row (no header, ``\\n`` terminated), replacing ``path``."""
-    df.select(line_col).write.mode("overwrite").option("lineSep", "\n").text(path)
+def write_lines(df: DataFrame, line_col: str, path: str, header: str | None = None, line_end: str = "\n") -> None:
+    """Write one text line per row, each ended by ``line_end``, replacing ``path``.
+
+    ``header`` is a line to start every file with; a folder without rows has no file.
+    """
+    lines = df.select(F.col(line_col).alias("value"))
+    if header is not None:
+        # Ids count up from zero in the low 33 bits within each task, and a task writes one file.
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        lines = lines.select(F.when(first, F.concat(F.lit(header + line_end), "value")).otherwise(F.col("value")).alias("value"))
+    lines.write.mode("overwrite").option("lineSep", line_end).text(path)
 
 
 def write_quoted_csv(df: DataFrame, path: str, header: bool = True) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rankweave.functions.csv import csv_line
 from rankweave.plans import delimited as D
-from rankweave.sources.delimited import BACKSLASH, COLON, COMMA, Dialect, is_well_formed, split_fields
+from rankweave.sources.delimited import BACKSLASH, COLON, COMMA, Dialect, is_well_formed, records, split_fields, unclosed_records
 
 
 def ref_split(line: str, sep=",", quote='"', escape=None, strict=False):
@@ -64,11 +64,11 @@ def _parse(spark, lines, dialect, strict=False):
 
 # Made-up lines covering the dialect rules; each is checked against the reference.
 CASES = [
-    'a,"b,b,b",c',
+    'Rye,"Mill Lane, 4",TN31',
     ",,",
-    'a,"""",c',
-    'a,123"4"567,c',
-    '"abc""',
+    'n,"""",7',
+    'ht,6"2"tall,in',
+    '"open""',
     '"unclosed,field',
     '"x"tail,y',
     "",
@@ -83,11 +83,25 @@ def test_comma_dialect_matches_reference(spark):
 
 
 def test_fixture_expectations(spark):
-    got = _parse(spark, ['a,"b,b,b",c', ",,", 'a,"""",c', 'a,123"4"567,c'], COMMA)
-    assert got == [["a", "b,b,b", "c"], ["", "", ""], ["a", '"', "c"], ["a", '123"4"567', "c"]]
-    assert _parse(spark, ['a,"123\\"4567",c'], BACKSLASH) == [["a", '123"4567', "c"]]
-    assert _parse(spark, ["a:'b:b:b':c"], COLON) == [["a", "b:b:b", "c"]]
-    assert _parse(spark, ['a,"b,b,b",c'], COMMA, strict=True) == [["", "b,b,b", ""]]
+    got = _parse(spark, ['Rye,"Mill Lane, 4",TN31', ",,", 'n,"""",7', 'ht,6"2"tall,in'], COMMA)
+    assert got == [["Rye", "Mill Lane, 4", "TN31"], ["", "", ""], ["n", '"', "7"], ["ht", '6"2"tall', "in"]]
+    assert _parse(spark, ['ht,"6 ft 2\\"",in'], BACKSLASH) == [["ht", '6 ft 2"', "in"]]
+    assert _parse(spark, ["at:'10:30:00':UTC"], COLON) == [["at", "10:30:00", "UTC"]]
+    assert _parse(spark, ['Rye,"Mill Lane, 4",TN31'], COMMA, strict=True) == [["", "Mill Lane, 4", ""]]
+
+
+def test_blanks_before_a_quote(spark):
+    lines = ['a,  "b, c" ,d', ' "x" ', ' y ,"z"', '\t"q""q"', ' "open']
+    loose = Dialect(skip_space=True)
+    assert _parse(spark, lines, loose) == [["a", "b, c ", "d"], ["x "], [" y ", "z"], ['q"q'], None]
+    assert _parse(spark, lines[1:3], COMMA) == [[' "x" '], [" y ", "z"]]
+
+
+def test_unclosed_multiline_record_is_reported(spark):
+    content = 'a,"b\nb"\r\n\nc,"d\ne,f\n'
+    files = spark.createDataFrame([(1, "p", content), (2, "q", 'x,"y"\n')], "file_id long, path string, content string")
+    assert [(r.file_id, r.record_no, r.record) for r in records(files).collect()] == [(1, 0, 'a,"b\nb"'), (1, 1, ""), (2, 0, 'x,"y"')]
+    assert [(r.file_id, r.record_no, r.record) for r in unclosed_records(files).collect()] == [(1, 2, 'c,"d\ne,f')]
     assert _parse(spark, ['a,"open'], COMMA) == [None]
 
 

@@ -210,3 +210,23 @@ def test_funding_export_writes_its_outputs(spark, sf001, scratch):
     assert unresolved == {r.href for r in P.unresolved_profile_links(spark, sf001).collect()}
     docs = {r.json_url for r in spark.read.parquet(f"{scratch}/unresolved_documents").collect()}
     assert docs == {r.json_url for r in P.unresolved_json_links(spark, sf001).collect()}
+
+
+def test_nested_list_items_keep_their_whole_text():
+    """A made-up listing whose items hold lists of their own, one of them never closed."""
+    page = """<table class="col2_table_listing"><td><ul>
+    <li>Group <a href="/g">G</a><ul><li><a href="/1">One</a><li>Two</li></ul> after</li>
+    <li>Plain<ol><li><a href="/3">Three</a></li></ol>
+    <li><a href="/4">Four</a></ul></td></table>"""
+    items = scan(page, None, LISTING_TABLE, "li")
+    assert [(i["text"], i["href"]) for i in items] == [
+        ("Group GOneTwo after", "/g"), ("One", "/1"), ("PlainThree", "/3"), ("Three", "/3"), ("Four", "/4"),
+    ]
+
+
+def test_pages_are_not_shuffled_for_their_links(spark, sf001):
+    plan = P.json_url_list(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange" in line]
+    assert shuffled and "html" not in "".join(shuffled)
+    below = plan.split("Exchange")[1:]
+    assert all("html" not in part.splitlines()[1] for part in below)
