@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankweave.functions.csv import csv_line
@@ -15,6 +15,7 @@ from rankweave.operators.documents import (
     parse_documents,
 )
 from rankweave.operators.latest import in_utc_date, latest_per_key
+from rankweave.operators.ranking import prefix_sum
 from rankweave.operators.series import with_previous
 from rankweave.session import cut_lineage, job_dir
 from rankweave.sources.delimited import COMMA, read_text_files, records, split_fields
@@ -156,6 +157,37 @@ def round_count_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+PROFILE_COLUMNS = [
+    "name", "permalink", "profile_url", "homepage_url", "total_money_raised", "number_of_employees", "office_count", "round_count",
+]
+
+
+def company_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each company profile, from the fetch that first showed it.
+
+    A version ends where a later fetch shows any profile field changed; values that come
+    back make a new version. The comparison with the fetch before runs per (url, UTC day)
+    slice and fetches are numbered by a distributed running total, so only a url's
+    versions, never its fetches, meet in one task.
+    """
+    ok = _docs(spark, tables_dir).where(F.col("http_status") == 200).dropDuplicates(["doc_id"])
+    parsed = parse_documents(ok.select("doc_id", "url", "fetched_at", "body")).where("parsed")
+    fetches = prefix_sum(parsed.select("doc_id", "url", "fetched_at", *PROFILE_COLUMNS), [("fetched_at", False), ("doc_id", False)], "_n", by=["url"])
+    x = fetches.withColumn("_profile", F.struct(*PROFILE_COLUMNS))
+    x = with_previous(x, "url", "_n", "_profile", "_before", split=in_utc_date("fetched_at"))
+    starts = x.where(~F.col("_has_prev") | ~F.col("_profile").eqNullSafe(F.col("_before")))
+    last = fetches.groupBy("url").agg(F.max("_n").alias("_last"))
+    versions = Window.partitionBy("url").orderBy("_n")
+    return starts.join(last, "url").select(
+        "url",
+        F.row_number().over(versions).alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(versions).alias("valid_to"),
+        (F.coalesce(F.lead("_n").over(versions), F.col("_last") + 1) - F.col("_n")).alias("fetch_count"),
+        *PROFILE_COLUMNS,
+    )
+
+
 def approx_distinct_companies_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct document urls fetched successfully per UTC calendar month.
 
@@ -196,16 +228,8 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.withColumn("round_index", F.col("round_index").cast("int"))
 
 
-def write_funding_outputs(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write the funding table, its lines and the rejects under ``out_dir``; reruns replace."""
-    rounds, doc_rejects, round_rejects = funding_rounds_of(_docs(spark, tables_dir))
-    table = replace_table(rounds, f"{out_dir}/rounds")
-    replace_table(doc_rejects.unionByName(round_rejects), f"{out_dir}/rejects")
-    return table
-
-
 __all__ = [
     "parse_company_docs", "company_docs_current", "funding_rounds", "company_doc_rejects", "company_first_office",
-    "company_funding_totals", "funding_by_year_currency", "round_count_changes",
+    "company_funding_totals", "funding_by_year_currency", "round_count_changes", "company_history",
     "approx_distinct_companies_by_month", "funding_csv_lines", "csv_round_trip", "funding_lines", "FLAT_COLUMNS",
 ]

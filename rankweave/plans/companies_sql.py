@@ -161,3 +161,22 @@ SELECT url, round_index, """ + ", ".join(
     ]
 ) + """
 FROM rounds"""
+
+COMPANY_HISTORY = """
+WITH profiles AS (""" + PARSE_COMPANY_DOCS + """),
+fetches AS (
+  SELECT p.*, d.fetched_at FROM profiles p JOIN (SELECT DISTINCT doc_id, fetched_at FROM company_docs) d USING (doc_id) WHERE p.parsed
+), marked AS (
+  SELECT *, row(name, permalink, profile_url, homepage_url, total_money_raised, number_of_employees, office_count, round_count) AS profile,
+         row_number() OVER w AS n, lag(profile) OVER w AS before
+  FROM fetches WINDOW w AS (PARTITION BY url ORDER BY fetched_at, doc_id)
+), numbered AS (
+  SELECT *, CAST(sum(CASE WHEN n = 1 OR profile IS DISTINCT FROM before THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY url ORDER BY fetched_at, doc_id) AS INTEGER) AS version
+  FROM marked
+), versions AS (
+  SELECT url, version, min(fetched_at) AS valid_from, count(*) AS fetch_count, any_value(profile) AS profile FROM numbered GROUP BY url, version
+)
+SELECT v.url, v.version, v.valid_from, lead(v.valid_from) OVER (PARTITION BY v.url ORDER BY v.version) AS valid_to, v.fetch_count,
+       n.name, n.permalink, n.profile_url, n.homepage_url, n.total_money_raised, n.number_of_employees, n.office_count, n.round_count
+FROM versions v JOIN (SELECT DISTINCT ON (url, version) * FROM numbered) n USING (url, version)"""

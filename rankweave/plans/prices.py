@@ -164,3 +164,33 @@ def price_gaps(spark: SparkSession, tables_dir: str, min_days: int = GAP_DAYS) -
     return x.where(F.col("_has_prev") & (days > min_days)).select(
         KEY, "gap_start", F.col("eod_date").alias("gap_end"), days.alias("gap_days")
     )
+
+
+def adjustment_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily returns between quotes that were adjusted differently, beside an undistorted one.
+
+    A history is re-sent with new adjustments, so neighbouring clean quotes can come from
+    different loads. Where one load holds both days, the latest such load gives the change
+    without the break. Within a load, two neighbouring clean days are neighbours too, so a
+    lag per load finds the pairs; no load is joined with itself.
+    """
+    raw = read_table(spark, tables_dir, "eod_prices")
+    clean = clean_prices(raw).select(KEY, "eod_date", F.struct("adj_close", "loaded_at").alias("own"))
+    days = with_previous(clean, KEY, "eod_date", "own", "before", split=F.year("eod_date"), prev_order_col="previous_date")
+    breaks = days.where(F.col("own.loaded_at") != F.col("before.loaded_at"))
+    versions = raw.select(KEY, "loaded_at", "eod_date", "adj_close").distinct()
+    pairs = with_previous(versions, [KEY, "loaded_at"], "eod_date", "adj_close", "load_before", prev_order_col="previous_date")
+    pairs = pairs.where("_has_prev").withColumnRenamed("adj_close", "load_close")
+    latest = latest_per_key(pairs, [KEY, "eod_date", "previous_date"], ["loaded_at"], ["load_close", "load_before"])
+
+    def change(now: str, before: str) -> Column:
+        return F.try_divide(F.col(now) - F.col(before), F.col(before))
+
+    return breaks.join(latest, [KEY, "eod_date", "previous_date"]).select(
+        KEY,
+        "eod_date",
+        "previous_date",
+        change("own.adj_close", "before.adj_close").alias("day_change"),
+        change("load_close", "load_before").alias("load_change"),
+        F.col("loaded_at").alias("load_loaded_at"),
+    )

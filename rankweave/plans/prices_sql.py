@@ -27,3 +27,22 @@ numbered AS (
 )
 SELECT ticker_symbol, gap_start, eod_date AS gap_end, CAST(eod_date - gap_start AS INTEGER) AS gap_days
 FROM numbered WHERE gap_start IS NOT NULL AND eod_date - gap_start > 7"""
+
+
+ADJUSTMENT_BREAKS = "WITH " + CLEAN_PRICES_CTE + """,
+r AS (
+  SELECT ticker_symbol, eod_date, adj_close, loaded_at,
+         lag(eod_date) OVER w AS previous_date, lag(adj_close) OVER w AS previous_close, lag(loaded_at) OVER w AS previous_load
+  FROM clean WINDOW w AS (PARTITION BY ticker_symbol ORDER BY eod_date)
+), shared AS (
+  SELECT r.*, a.loaded_at AS load_loaded_at, a.adj_close AS load_close, b.adj_close AS load_previous,
+         row_number() OVER (PARTITION BY r.ticker_symbol, r.eod_date ORDER BY a.loaded_at DESC) AS n
+  FROM r JOIN (SELECT DISTINCT * FROM eod_prices) a ON a.ticker_symbol = r.ticker_symbol AND a.eod_date = r.eod_date
+  JOIN (SELECT DISTINCT * FROM eod_prices) b
+    ON b.ticker_symbol = r.ticker_symbol AND b.eod_date = r.previous_date AND b.loaded_at = a.loaded_at
+  WHERE r.loaded_at <> r.previous_load
+)
+SELECT ticker_symbol, eod_date, previous_date,
+       (adj_close - previous_close) / nullif(previous_close, 0) AS day_change,
+       (load_close - load_previous) / nullif(load_previous, 0) AS load_change, load_loaded_at
+FROM shared WHERE n = 1"""

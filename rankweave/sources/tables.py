@@ -23,6 +23,11 @@ DIRECTORY_PAGES = "page_id BIGINT, url STRING, fetched_at TIMESTAMP, http_status
 DELIMITED_FILES = "file_id BIGINT, path STRING, content STRING"
 KV_PAIRS = "i BIGINT, name STRING"
 KV_PROBES = "probe_id BIGINT, name STRING"
+STREAM_LOG_FOLDERS = (
+    "folder_id BIGINT, log STRING, batch_id BIGINT, kind STRING, path STRING, owner STRING, "
+    "committed_at TIMESTAMP, bytes BIGINT"
+)
+STREAM_LOG_READERS = "reader_id BIGINT, log STRING, next_batch BIGINT"
 
 SCHEMAS = {
     "eod_prices": EOD_PRICES,
@@ -35,6 +40,8 @@ SCHEMAS = {
     "delimited_files": DELIMITED_FILES,
     "kv_pairs": KV_PAIRS,
     "kv_probes": KV_PROBES,
+    "stream_log_folders": STREAM_LOG_FOLDERS,
+    "stream_log_readers": STREAM_LOG_READERS,
 }
 
 

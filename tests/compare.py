@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "eod_prices", "revenue", "fcf", "eps", "net_margin", "company_docs", "directory_pages",
-    "delimited_files", "kv_pairs", "kv_probes",
+    "delimited_files", "kv_pairs", "kv_probes", "stream_log_folders", "stream_log_readers",
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     (C.parse_company_docs, S.PARSE_COMPANY_DOCS, ["doc_id"]),
     (C.company_first_office, S.COMPANY_FIRST_OFFICE, ["url"]),
     (C.round_count_changes, S.ROUND_COUNT_CHANGES, ["doc_id"]),
+    (C.company_history, S.COMPANY_HISTORY, ["url", "version"]),
     (C.csv_round_trip, S.CSV_ROUND_TRIP, ["url", "round_index"]),
 ]
 

@@ -8,6 +8,8 @@ from rankweave.plans import keys as K
 from rankweave.plans import keys_sql as KS
 from rankweave.plans import prices as P
 from rankweave.plans import prices_sql as PS
+from rankweave.plans import stream_logs as L
+from rankweave.plans import stream_logs_sql as LS
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -16,6 +18,8 @@ CASES = [
     (P.duplicate_price_keys, PS.DUPLICATE_PRICE_KEYS, ["ticker_symbol", "eod_date"]),
     (P.late_price_rows, PS.LATE_PRICE_ROWS, ["ticker_symbol", "eod_date", "loaded_at"]),
     (P.price_gaps, PS.PRICE_GAPS, ["ticker_symbol", "gap_start"]),
+    (P.adjustment_breaks, PS.ADJUSTMENT_BREAKS, ["ticker_symbol", "eod_date"]),
+    (L.stream_log_retention, LS.STREAM_LOG_RETENTION, ["folder_id"]),
     (K.kv_lookup, KS.KV_LOOKUP, None),
     (K.duplicate_kv_names, KS.DUPLICATE_KV_NAMES, ["name"]),
     (K.kv_load_with_key_check, KS.KV_LOAD_WITH_KEY_CHECK, ["name"]),
