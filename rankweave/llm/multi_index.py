@@ -65,17 +65,18 @@ def _visit(first: np.ndarray, second: np.ndarray, rows: np.ndarray, enough: int)
     visit under each first-half one. The heap holds the frontier of the two sorted lists.
     """
     a, b = (-first).argsort(kind="stable"), (-second).argsort(kind="stable")
-    heap, found = [(-(first[a[0]] + second[b[0]]), 0, 0)], 0
+    x, y, held = (-first[a]).tolist(), (-second[b]).tolist(), rows[np.ix_(a, b)].tolist()
+    heap, found = [(x[0] + y[0], 0, 0)], 0
     cells: dict[int, list[int]] = {}
     while heap and found < enough:
         _, i, j = heapq.heappop(heap)
-        if rows[a[i], b[j]]:
-            found += int(rows[a[i], b[j]])
+        if held[i][j]:
+            found += held[i][j]
             cells.setdefault(int(a[i]), []).append(int(b[j]))
-        if j == 0 and i + 1 < len(a):
-            heapq.heappush(heap, (-(first[a[i + 1]] + second[b[0]]), i + 1, 0))
-        if j + 1 < len(b):
-            heapq.heappush(heap, (-(first[a[i]] + second[b[j + 1]]), i, j + 1))
+        if j == 0 and i + 1 < len(x):
+            heapq.heappush(heap, (x[i + 1] + y[0], i + 1, 0))
+        if j + 1 < len(y):
+            heapq.heappush(heap, (x[i] + y[j + 1], i, j + 1))
     return cells
 
 
@@ -124,26 +125,28 @@ def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     return pa.table([pairs[:, 0], pairs[:, 1], np.concatenate(scores)], names=["query_id", "vec_id", "score"])
 
 
-def nearest_by_inner_product(vectors: DataFrame, every: int = 20, k: int = 20, effort: float = 20.0) -> DataFrame:
+def nearest_by_inner_product(vectors: DataFrame, every: int = 20, k: int = 20, codes: int = 128, share: float = 0.45) -> DataFrame:
     """The ``k`` nearest other vectors of each row whose vec_id is divisible by ``every``.
 
     Takes ``vec_id`` and ``embedding``. Each half of the vectors is quantised with its own
-    codebook; a query visits pairs of centroids from the most promising on, until they
-    hold ``effort`` times the square root of all rows, and is compared exactly with the
-    rows there. Returns ``query_id, rank, vec_id, score``, nearest first, ties to the
-    smaller vec_id. Both codebooks grow with the fourth root of the rows, so the work per
-    query grows with their square root.
+    codebook of ``codes`` centroids; a query visits pairs of centroids from the most
+    promising on, until they hold the ``share`` of all rows, and is compared exactly with
+    the rows there. Returns ``query_id, rank, vec_id, score``, nearest first, ties to the
+    smaller vec_id.
+
+    The default share finds nine in ten of the true neighbours even among vectors that
+    point in all directions alike, the worst case for an index; vectors with clusters
+    need a small part of it.
 
     Rows that :func:`usable_vectors` leaves out are neither searched nor found. Copies of
     one vector are rows of their own; an empty table gives an empty result.
     """
     rows = usable_vectors(vectors)
     total = rows.count()
-    size = max(1, math.ceil(4 * total**0.25))
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vec").toArrow()
     points = _matrix(sample["vec"]) if total else np.zeros((1, 2))
     half = (points.shape[1] + 1) // 2
-    books = _codebook(points[:, :half], size), _codebook(points[:, half:], size)
+    books = _codebook(points[:, :half], codes), _codebook(points[:, half:], codes)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,10 +157,10 @@ def nearest_by_inner_product(vectors: DataFrame, every: int = 20, k: int = 20, e
 
     index = materialise(rows.mapInArrow(assign, "vec_id long, vec array<double>, first int, second int"), "multi-index")
     filled = np.zeros((len(books[0]), len(books[1])), np.int64)
-    for r in index.groupBy("first", "second").count().collect():  # one row per cell, at most 16 times the root of all rows
+    for r in index.groupBy("first", "second").count().collect():  # one row per cell
         filled[r["first"], r["second"]] = r["count"]
     parts = np.maximum(1, -(-filled.sum(axis=1) // PART_ROWS))
-    enough = max(int(effort * math.sqrt(total)), k + 1)
+    enough = max(math.ceil(share * total), k + 1)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
