@@ -109,8 +109,8 @@ def company_first_office(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok = _docs(spark, tables_dir).where(F.col("http_status") == 200)
     parsed = parse_documents(ok.select("doc_id", "url", "fetched_at", "body"))
     usable = parsed.where(F.col("parsed") & F.col("offices").isNotNull())
-    latest = latest_per_key(usable.select("url", "fetched_at", "doc_id", "offices"), ["url"], ["fetched_at", "doc_id"], ["offices"])
-    return first_office(latest).select("url", *OFFICE_KEYS)
+    offices = first_office(usable.select("url", "fetched_at", "doc_id", "offices"))
+    return latest_per_key(offices, ["url"], ["fetched_at", "doc_id"], OFFICE_KEYS).select("url", *OFFICE_KEYS)
 
 
 def _whole(c: str):

@@ -68,6 +68,6 @@ def run_concurrently(tasks: list[Callable[[], DataFrame]]) -> list[DataFrame]:
     if len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        own = inheritable_thread_target(SparkSession.getActiveSession())
+        own = inheritable_thread_target(SparkSession.builder.getOrCreate())
         futures = [pool.submit(own(t)) for t in tasks]
         return [f.result() for f in futures]
