@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -17,34 +20,73 @@ from rankweave.llm.prefix import add_part_offsets
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: The id that ends each document.
 END_ID = 1
-#: Words whose ids a task remembers, and bytes of text that it tokenizes at a time.
-CACHED_WORDS, CHUNK_BYTES = 600_000, 1 << 21
+#: Words and word parts whose ids a worker remembers, and bytes of text that it tokenizes at a time.
+CACHED_WORDS, CACHED_PARTS, CHUNK_BYTES = 300_000, 500_000, 1 << 21
+#: Letters that lower-casing maps one to one, then marks that never join a token with letters.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*|]*)")
 
 
 class WordTokenizer:
     """Token ids of whole texts, looked up word by word.
 
-    For tokenizers that drop white space and never join tokens across it, so a text's
-    ids are those of its words. Frequent words are tokenized once a task.
+    For lower-casing tokenizers that drop white space and never join tokens across it or
+    from letters to marks, so a text's ids are those of its words, and a word's those of
+    its letters and its trailing marks. Letters go straight to the tokenizer's model;
+    there is nothing to normalise or to split in them.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.model.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        # How the model spells the bytes of the letters beyond ASCII.
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+
+    def _letters(self, text: str) -> bytes:
+        if text not in self.parts:
+            spelled = text if text.isascii() else text.translate(self.spelling)
+            self.parts[text] = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], self.dtype).tobytes()
+        return self.parts[text]
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Store the ids of new words."""
+        if len(self.parts) > CACHED_PARTS:
+            self.parts = {}
+        for word in words:
+            text = word.decode()
+            plain = _PLAIN.fullmatch(text)
+            if plain is None:
+                self.words[word] = self._whole(text)
+            else:
+                letters, marks = plain.groups()
+                if marks and marks not in self.parts:
+                    self.parts[marks] = self._whole(marks)
+                self.words[word] = self._letters(letters.lower()) + (self.parts[marks] if marks else b"")
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, as little-endian integers of ``dtype``."""
         split = [t.split() for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
-        for word, found in zip(new, self.model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.words) > CACHED_WORDS:
+            self.words = {}
+        new: set[bytes] = set()
+        for words in split:
+            new.update(filterfalse(self.words.__contains__, words))
+        self._learn(new)
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def _worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker process, which keeps its words from task to task."""
+    return WordTokenizer(path)
 
 
 def _chunks(texts: pa.Array) -> Iterator[list[bytes]]:
@@ -68,7 +110,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, part, before = WordTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        model, part, before = _worker_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], model.dtype).tobytes()
         for batch in batches:
             at = 0
