@@ -35,8 +35,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack into sequences."""
-    return packing.pack(docs, packing.default_tokenizer())
+    """Tokenize and pack into sequences, in the training order in which the mix was written."""
+    return packing.pack(docs, packing.default_tokenizer(), stored_order=True)
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -24,6 +24,8 @@ END_ID = 1
 CACHED_WORDS, CACHED_PARTS, CHUNK_BYTES = 300_000, 500_000, 1 << 21
 #: Letters that lower-casing maps one to one, then marks that never join a token with letters.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*|]*)")
+#: The number that Spark gives to a file it writes: that of the partition.
+_FILE_NUMBER = re.compile(r"part-(\d+)")
 
 
 class WordTokenizer:
@@ -102,32 +104,60 @@ def _chunks(texts: pa.Array) -> Iterator[list[bytes]]:
         yield run
 
 
-def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
-    """First pass: write each document's ids and its place within its partition.
+def _stored_runs(files: list[str], rows: np.ndarray, last: tuple[str, int, str]) -> list[tuple[str, int, str]]:
+    """Per row: its file, its place there, and the run of successive rows that it belongs to.
+
+    Runs are named so that they sort as the files were written and as rows stand in them.
+    """
+    out = []
+    for file, row in zip(files, rows.tolist()):
+        run = last[2]
+        if (file, row) != (last[0], last[1] + 1):
+            number = _FILE_NUMBER.match(file)
+            run = f"{int(number[1]) if number else 0:020d} {file} {row:020d}"
+        last = file, row, run
+        out.append(last)
+    return out
+
+
+def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, stored_order: bool = False) -> DataFrame:
+    """First pass: write each document's ids and its place within its part of the table.
 
     Columns ``doc_id, ids`` (binary, 2 or 4 bytes an id), ``tokens``, ``tokens_before``
-    (of the partition's earlier documents) and ``_part``.
+    (of the part's earlier documents) and ``_part``: a partition or, in ``stored_order``,
+    a run of successive rows of one file.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, part, before = _worker_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        model, before = _worker_tokenizer(tokenizer_path), 0
+        last = ("", -2, f"{TaskContext.get().partitionId():020d}")
         end = np.array([end_id], model.dtype).tobytes()
         for batch in batches:
             at = 0
             for run in _chunks(batch.column(1)):
                 ids = [x + end for x in model.encode(run)]
                 n = np.array([len(x) // model.dtype.itemsize for x in ids], np.int64)
-                places = n.cumsum() - n + before
+                parts, places = [last[2]] * len(run), n.cumsum() - n + before
                 before += int(n.sum())
-                columns = [batch.column(0).slice(at, len(run)), pa.array(ids, pa.binary()), pa.array(n), pa.array(places), pa.array(np.full(len(run), part, np.int32))]
+                if stored_order:
+                    files, rows = (batch.column(c).slice(at, len(run)) for c in (2, 3))
+                    found = _stored_runs(files.to_pylist(), rows.to_numpy(), last)
+                    # A new run counts its tokens from zero.
+                    for i, (own, earlier) in enumerate(zip(found, [last, *found])):
+                        if own[2] != earlier[2]:
+                            before -= int(places[i])
+                            places[i:] -= places[i]
+                    parts, last = [x[2] for x in found], found[-1]
+                columns = [batch.column(0).slice(at, len(run)), pa.array(ids, pa.binary()), pa.array(n), pa.array(places), pa.array(parts, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "tokens", "tokens_before", "_part"])
                 at += len(run)
 
-    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return materialise(columns.mapInArrow(scan, "doc_id long, ids binary, tokens long, tokens_before long, _part int"), "token-ids")
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")] if stored_order else []
+    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *place)
+    return materialise(columns.mapInArrow(scan, "doc_id long, ids binary, tokens long, tokens_before long, _part string"), "token-ids")
 
 
-def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = END_ID, stored_order: bool = False) -> DataFrame:
     """Lay all documents end to end and cut the line every ``length`` tokens.
 
     Takes ``doc_id`` and ``text`` and returns one row per piece: ``doc_id``, ``start``
@@ -137,11 +167,14 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
 
     A null or empty text is one end id. Repeated rows are documents of their own; an
     empty table gives no sequence. A text longer than a sequence spans several.
+
+    Spark reads large files first. With ``stored_order``, for which ``docs`` must be a
+    scan of Parquet files, documents follow each other as they were written.
     """
     from tokenizers import Tokenizer
 
     stored = "<u2" if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4"
-    placed = add_part_offsets(tokenized(docs, tokenizer_path, end_id), ["tokens"])
+    placed = add_part_offsets(tokenized(docs, tokenizer_path, end_id, stored_order), ["tokens"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]

@@ -18,13 +18,14 @@ def add_part_offsets(parts: DataFrame, values: Sequence[str]) -> DataFrame:
     """Second pass: turn totals within a part into totals over all parts.
 
     ``parts`` holds ``_part`` and, for each value v, v itself and ``v_before``: the sum
-    of v over the earlier rows of the part. Only one row per part reaches the driver;
-    their number is that of the tasks which wrote the table.
+    of v over the earlier rows of the part. Parts follow each other as ``_part`` sorts.
+    Only one row per part reaches the driver; their number is about that of the tasks
+    which wrote the table.
     """
     sums = parts.groupBy("_part").agg(*(F.sum(v).alias(v) for v in values)).orderBy("_part").collect()
     totals = np.array([[r[v] or 0 for v in values] for r in sums], np.int64).reshape(len(sums), len(values))
     starts = (totals.cumsum(axis=0) - totals).tolist()
-    schema = StructType([StructField("_part", IntegerType()), *(StructField(f"_{v}_start", LongType()) for v in values)])
+    schema = StructType([parts.schema["_part"], *(StructField(f"_{v}_start", LongType()) for v in values)])
     offsets = parts.sparkSession.createDataFrame([(r["_part"], *s) for r, s in zip(sums, starts)], schema)
     joined = parts.join(F.broadcast(offsets), "_part")
     return joined.withColumns({f"{v}_before": F.col(f"{v}_before") + F.col(f"_{v}_start") for v in values}).drop(

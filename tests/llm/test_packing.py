@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rankweave.llm import packing
 
@@ -63,5 +64,20 @@ def test_pieces_rebuild_documents_and_fill_sequences(spark, tokenizer):
     assert set(sizes[:-1]) == {32} and sizes[-1] <= 32
 
 
+def test_stored_order_survives_files_of_unequal_size(spark, tokenizer, scratch):
+    """Spark reads the largest file first; the sequences still follow the written order."""
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("repeat(concat('w', id, ' '), if(id < 1000, 1, if(id < 3000, 5, 40)))").alias("text"))
+    rows.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    assert [r[0] for r in docs.select("doc_id").collect()] != list(range(4000))
+    for tasks in ("1", "8"):  # one task that reads all files, and one for each
+        spark.conf.set("spark.sql.files.minPartitionNum", tasks)
+        got = packing.pack(docs, packing.default_tokenizer(), length=64, stored_order=True).select("doc_id", "start", "length", (F.col("sequence_id") * 64 + F.col("offset")).alias("at"))
+        pieces = got.orderBy("at").collect()
+        assert [r["doc_id"] for r in pieces if r["start"] == 0] == list(range(4000))
+        assert all(r["at"] + r["length"] == after["at"] for r, after in zip(pieces, pieces[1:]))
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_empty_table(spark, tokenizer):
     assert packing.pack(spark.createDataFrame([], SCHEMA), packing.default_tokenizer()).count() == 0
