@@ -86,12 +86,12 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _worker_tokenizer(path: str) -> WordTokenizer:
+def worker_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of this worker process, which keeps its words from task to task."""
     return WordTokenizer(path)
 
 
-def _chunks(texts: pa.Array) -> Iterator[list[bytes]]:
+def text_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
     """Runs of texts of about CHUNK_BYTES; null counts as empty."""
     run, size = [], 0
     for text in texts.cast(pa.binary()):
@@ -129,12 +129,12 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, stored
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, before = _worker_tokenizer(tokenizer_path), 0
+        model, before = worker_tokenizer(tokenizer_path), 0
         last = ("", -2, f"{TaskContext.get().partitionId():020d}")
         end = np.array([end_id], model.dtype).tobytes()
         for batch in batches:
             at = 0
-            for run in _chunks(batch.column(1)):
+            for run in text_chunks(batch.column(1)):
                 ids = [x + end for x in model.encode(run)]
                 n = np.array([len(x) // model.dtype.itemsize for x in ids], np.int64)
                 parts, places = [last[2]] * len(run), n.cumsum() - n + before
