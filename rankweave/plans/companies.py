@@ -14,6 +14,7 @@ from rankweave.operators.documents import (
     latest_successful,
     parse_documents,
 )
+from rankweave.operators.groups import group_by_shared_values
 from rankweave.operators.latest import in_utc_date, latest_per_key
 from rankweave.operators.ranking import prefix_sum
 from rankweave.operators.series import with_previous
@@ -85,6 +86,20 @@ def company_docs_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_current(spark, table_dir, docs)
 
 
+def same_company_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the urls whose current documents describe one company, so that its funding counts once.
+
+    Documents belong together when they share a homepage (without scheme, ``www.`` and
+    closing slashes) or a name (in any case and spacing), directly or through others.
+    """
+    current = current_documents(_docs(spark, tables_dir)).where("parsed")
+    trimmed = {c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")) for c in ("homepage_url", "name")}
+    homepage = F.regexp_replace(F.regexp_replace(trimmed["homepage_url"], "^https?://", ""), r"^www\.", "")
+    values = [F.nullif(F.regexp_replace(homepage, "/+$", ""), F.lit("")), F.nullif(F.regexp_replace(trimmed["name"], r"\s+", " "), F.lit(""))]
+    keyed = cut_lineage(current.select("url", values[0].alias("homepage"), values[1].alias("name")))
+    return group_by_shared_values(keyed, "url", [F.col("homepage"), F.col("name")], "company_url", "url_count")
+
+
 def funding_rounds_of(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return flatten_funding(latest_successful(docs, ["body"]))
 
@@ -230,6 +245,6 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "parse_company_docs", "company_docs_current", "funding_rounds", "company_doc_rejects", "company_first_office",
-    "company_funding_totals", "funding_by_year_currency", "round_count_changes", "company_history",
+    "company_funding_totals", "funding_by_year_currency", "round_count_changes", "company_history", "same_company_groups",
     "approx_distinct_companies_by_month", "funding_csv_lines", "csv_round_trip", "funding_lines", "FLAT_COLUMNS",
 ]
