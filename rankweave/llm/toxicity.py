@@ -137,7 +137,7 @@ def _mine_lexicon(sample: DataFrame, size: int) -> Lexicon:
 def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, lexicon_size: int = 500) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
-    At most ``max_rows`` rows, those with the smallest hash of their doc_id, take part;
+    About ``max_rows`` rows, those with the smallest hash of their doc_id, take part;
     rows with a null label or doc_id take none. The lexicon is mined on one half of them
     and the trees are fitted on the other, so that a word's chance hits in the documents
     it was mined from teach nothing. Each of two folds of the second half is scored by
@@ -145,12 +145,11 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, lexicon_size: int
     Without both classes the model gives every text the same score.
     """
     rows = labelled.where("toxic in (0, 1) and doc_id is not null")
-    ids = rows.select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("h"))
-    bound = rows.count()
-    cut = ids.approxQuantile("h", [min(1.0, max_rows / max(bound, 1))], 0.001) if bound > max_rows else []
+    n = rows.count()
     sample = rows.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("h"))
-    if cut:
-        sample = sample.where(F.col("h") <= int(cut[0]))
+    if n > max_rows:
+        # Hashes are spread evenly, so their range is cut in the proportion of the rows wanted.
+        sample = sample.where(F.col("h") < (max_rows << 64) // n - (1 << 63))
     insults = _mine_lexicon(sample.where("pmod(h, 2) = 0"), lexicon_size)
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,6 +49,11 @@ def test_cut_off_pages(model):
     assert main_text.extract([whole[: whole.index("<section")], whole[: whole.index("<footer") + 3]], model) == ["\n".join(BODY)] * 2
 
 
+@pytest.mark.parametrize("markup", ['<svg class="icon" viewBox="0 0 1 1"/>', "<svg/>", "<!-->", "<!--->", "<!-- x --!>", "<svg><path d='M0 0'/></svg>", "<button-group></button-group>"])
+def test_markup_that_ends_at_once_hides_nothing(model, markup):
+    assert main_text.extract([_page("article", markup)], model) == ["\n".join(BODY)]
+
+
 def test_odd_inputs(spark, model):
     rows = [(1, None, None, "t"), (2, "u", "", "t"), (3, "u", "<", "t"), (None, "u", "</p></div><p", "t"), (5, "u", "<div>" * 3000, "t"), (6, "u", _page("article"), "t"), (6, "u", _page("article"), "t")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")

@@ -33,6 +33,15 @@ def test_finds_unseen_toxic_texts(spark):
     assert kept.columns == docs.columns and {5000, None} <= {r["doc_id"] for r in kept.collect()}
 
 
+def test_learns_from_a_very_small_share_of_the_rows(spark):
+    """A sample of less than a thousandth of all labelled rows still has both classes."""
+    rows = spark.range(3_000_000).selectExpr("id as doc_id", "if(id % 5 = 0, concat('you zorkel ', id), concat('a fine day ', id)) as text", "int(id % 5 = 0) as toxic")
+    model = toxicity.fit_toxicity(rows, max_rows=2000)
+    assert model.insults.stems
+    low, high = model.score(["a fine day", "you zorkel"])
+    assert low < 0.3 <= high
+
+
 def test_fit_without_labels_or_classes(spark):
     for rows in ([], [(1, "a", 1, "x"), (2, "b", 1, "x")], [(1, "a", None, "x")]):
         docs = spark.createDataFrame(rows, SCHEMA)
