@@ -47,10 +47,12 @@ def _missing(required: list[str], document: Column) -> Column:
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``parsed`` (the body is one JSON object), ``_document`` and the typed top-level fields.
 
-    White space around the object is fine; any other text beside it is not, nor is an
-    object that repeats a key. Fields are null when the body is not parsed, and arrays
-    also when the value is of another type.
+    White space around the object is fine; any other text beside it is not. Of a repeated
+    key the last value counts, for which the session's JSON parser is told to accept them.
+    Fields are null when the body is not parsed, and arrays also when the value is of
+    another type.
     """
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after the first value, so the body is parsed as the only element
     # of an array, followed by a mark that the body cannot contain.
     mark = F.xxhash64(body)
@@ -70,6 +72,10 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
         _field(document, "offices", _ARRAY).alias("offices"),
         _field(document, "funding_rounds", _ARRAY).alias("funding_rounds"),
     )
+    # The parser rounds whole numbers of more than 38 digits; their text has all of them.
+    raw = F.get_json_object(body, "$.total_money_raised")
+    rounded = F.col("total_money_raised").rlike(r"^-?[0-9.]+E[0-9]+$") & raw.rlike("^-?[0-9]{39,}$")
+    x = x.withColumn("total_money_raised", F.when(rounded, raw).otherwise(F.col("total_money_raised")))
     counts = {"office_count": "offices", "round_count": "funding_rounds"}
     return x.withColumns({n: F.when(F.col(c).isNotNull(), F.size(c)) for n, c in counts.items()})
 

@@ -1,7 +1,9 @@
-"""Delimited-file readers: hand-worked dialect cases and a character-by-character reference."""
+"""Delimited-file readers: generated lines against a character-by-character reader."""
 
 from __future__ import annotations
 
+import pathlib
+import random
 import re
 
 import pandas as pd
@@ -62,32 +64,20 @@ def _parse(spark, lines, dialect, strict=False):
     return [r.f if r.ok else None for r in out]
 
 
-# Made-up lines covering the dialect rules; each is checked against the reference.
-CASES = [
-    'Rye,"Mill Lane, 4",TN31',
-    ",,",
-    'n,"""",7',
-    'ht,6"2"tall,in',
-    '"open""',
-    '"unclosed,field',
-    '"x"tail,y',
-    "",
-    '  "padded" ,z',
-    '"multi ""quoted"" text",2',
-]
-
+@pytest.mark.parametrize("dialect,strict", [(COMMA, False), (COMMA, True), (COLON, False)])
+def test_generated_lines_split_like_a_character_reader(spark, dialect, strict):
+    """Short random lines over the characters that matter cover every mix of quotes and separators."""
+    pick = random.Random(11)
+    lines = ["".join(pick.choices([dialect.sep, dialect.quote, "k", " ", "é"], [3, 4, 3, 1, 1], k=pick.randrange(14))) for _ in range(4000)]
+    assert _parse(spark, lines, dialect, strict) == [ref_split(s, dialect.sep, dialect.quote, None, strict) for s in lines]
 
-def test_comma_dialect_matches_reference(spark):
-    got = _parse(spark, CASES, COMMA)
-    assert got == [ref_split(s) for s in CASES]
 
-
-def test_fixture_expectations(spark):
-    got = _parse(spark, ['Rye,"Mill Lane, 4",TN31', ",,", 'n,"""",7', 'ht,6"2"tall,in'], COMMA)
-    assert got == [["Rye", "Mill Lane, 4", "TN31"], ["", "", ""], ["n", '"', "7"], ["ht", '6"2"tall', "in"]]
-    assert _parse(spark, ['ht,"6 ft 2\\"",in'], BACKSLASH) == [["ht", '6 ft 2"', "in"]]
-    assert _parse(spark, ["at:'10:30:00':UTC"], COLON) == [["at", "10:30:00", "UTC"]]
-    assert _parse(spark, ['Rye,"Mill Lane, 4",TN31'], COMMA, strict=True) == [["", "Mill Lane, 4", ""]]
+def test_backslash_lines_read_back(spark):
+    """Any fields, quoted with backslash escapes, split into themselves."""
+    pick = random.Random(12)
+    fields = [["".join(pick.choices('\\",k ', k=pick.randrange(7))) for _ in range(pick.randrange(1, 6))] for _ in range(2000)]
+    lines = [",".join('"' + re.sub(r'(["\\])', r"\\\1", f) + '"' for f in row) for row in fields]
+    assert _parse(spark, lines, BACKSLASH) == fields
 
 
 def test_blanks_before_a_quote(spark):
@@ -353,3 +343,46 @@ def test_coerce_funding_types_matches_python(spark, data_root, dataset):
                 expected.append((f.file_id, no, *typed))
     got = [tuple(r) for r in D.coerce_funding_types(spark, tables).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+# Made-up files, one for each folder, with the lines and rejects they convert to.
+CONVERSIONS = [
+    ("funding", 'Ox,  "a ""b""",,""\r\n"open,1\nback\\slash, pad \n', ['"Ox","a \\"b\\"",,""', '"back\\\\slash"," pad "'], ['"open,1']),
+    ("joblists", '"Ox","/p","/j"', ['"Ox","/p","/j"'], []),
+    ("tabbed", 'made by\n\nOx\t"Rye"\t\t 7\n', ['"Ox","\\"Rye\\"",," 7"'], []),
+    ("colon", "Ox:'10:30':4\n", ['"Ox","10:30","4"'], []),
+    ("escaped", 'Ox,"6\\" \\\\",2\n"x\\"\n', ['"Ox","6\\" \\\\","2"'], ['"x\\"']),
+    ("records", "Ox,1,2,3\n", ['"Ox","1","2","3"'], []),
+    ("headed", " num ,name\n3,Ox\n", ['" num ","name"', '"3","Ox"'], []),
+    ("renamed", "n,o\nOx,\n", ['"n","o"', '"Ox",'], []),
+    ("addresses", 'name,address\r\nOx,"Mill Rd\r\nRye"\r\nElk,"open\n2,3\n', ['"name","address"', '"Ox","Mill Rd\r\nRye"'], ['Elk,"open\n2,3']),
+]
+
+
+def test_conversion_of_every_layout(spark, scratch):
+    rows = [(i, f"exports/{folder}/{i}.txt", content) for i, (folder, content, *_) in enumerate(CONVERSIONS)]
+    files = spark.createDataFrame(rows, "file_id long, path string, content string")
+    got = {}
+    for r in D.run_conversion(files, scratch).orderBy("file_id", "line_index").collect():
+        got.setdefault(r.file_id, []).append(r.line)
+    rejects = {(r.file_id, r.record) for r in spark.read.parquet(f"{scratch}/rejects").collect()}
+    for i, (folder, _, lines, left_out) in enumerate(CONVERSIONS):
+        header = D.LAYOUTS[f"exports/{folder}/"][1]
+        want = [",".join(f'"{n}"' for n in header), *lines] if header else lines
+        assert got[i] == want, folder
+        assert {r for f, r in rejects if f == i} == set(left_out)
+        (written,) = pathlib.Path(scratch, "files", f"file_id={i}").glob("part-*")
+        assert written.read_bytes().decode() == "".join(line + "\r\n" for line in want)
+
+
+def test_converted_files_read_back(spark, sf001):
+    """The converted lines hold the fields that the readers of the original files give."""
+    lines = D.convert_file_dialects(spark, sf001).where("line_index > 0")
+    fields = split_fields(F.col("line"), BACKSLASH)
+    for reader in (D.read_job_lists, D.read_colon_dialect, D.read_backslash_escaped, D.read_tabbed_with_preamble, D.read_multiline_addresses):
+        want = reader(spark, sf001)
+        names = [c for c in want.columns if c not in ("file_id", "line_no", "record_index")]
+        got = lines.join(want.select("file_id").distinct(), "file_id").select("file_id", *[F.get(fields, i).alias(n) for i, n in enumerate(names)])
+        want = want.select("file_id", *names)
+        assert want.count() == got.count() > 0
+        assert got.exceptAll(want).isEmpty(), reader.__name__

@@ -7,6 +7,7 @@ import json
 import pandas as pd
 import pytest
 
+from rankweave.operators.documents import first_office, parse_documents
 from rankweave.plans import companies as C
 
 REQUIRED = ["name", "profile_url", "homepage_url", "funding_rounds", "total_money_raised", "number_of_employees", "offices"]
@@ -257,3 +258,15 @@ def test_each_body_is_parsed_once(spark, tables):
     for query in (C.parse_company_docs, C.funding_rounds):
         plan = query(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("parse_json") + plan.count("parseJson") == 1
+
+
+def test_repeated_keys_and_long_numbers(spark):
+    """Of a repeated key the last value counts, at every level; whole numbers keep all their digits."""
+    digits = "123456789012345678901234567890123456789012"
+    bodies = [
+        '{"name": "a", "offices": [{"city": "x", "city": "y"}], "name": "b", "total_money_raised": ' + digits + "}",
+        '{"name": "c", "total_money_raised": 12.5}',
+    ]
+    parsed = parse_documents(spark.createDataFrame([(b,) for b in bodies], "body string"))
+    got = first_office(parsed).select("parsed", "name", "total_money_raised", "city").collect()
+    assert sorted(map(tuple, got)) == [(True, "b", digits, "y"), (True, "c", "12.5", None)]
