@@ -25,7 +25,7 @@ from rankweave.llm.common import materialise, table
 #: Words that a task numbers and counts together.
 BLOCK_WORDS = 1 << 21
 #: Shards that are mined on their own; the fewer, the fewer phrases come up that are rare elsewhere.
-SHARDS = 10
+SHARDS = 3
 #: Most words of a phrase.
 LONGEST = 4
 #: Bits of a phrase's code that choose its place in the table of phrases that came up.
