@@ -195,7 +195,8 @@ def test_csv_line_nulls_bare(spark):
 
 
 def test_read_delimited_from_files(spark, scratch):
-    from rankweave.sources.delimited import read_csv, read_delimited
+    from rankweave.sources.delimited import read_csv
+    from rankweave.sources.delimited_files import read_delimited
 
     # Made-up file contents: a preamble, quoted separators, a doubled quote, a CRLF
     # line and an unclosed quote.

@@ -13,7 +13,8 @@ from rankweave.functions.csv import csv_line
 from rankweave.functions.formats import format_columns
 from rankweave.operators.series import ordered_series, with_previous
 from rankweave.plans import prices as P
-from rankweave.sources.delimited import BACKSLASH, read_delimited
+from rankweave.sources.delimited import BACKSLASH
+from rankweave.sources.delimited_files import read_delimited
 from rankweave.sources.sinks import replace_table, write_lines
 from rankweave.sources.tables import EOD_PRICES
 
