@@ -28,6 +28,12 @@ def _periods(spark: SparkSession, dates: list[dt.date]) -> DataFrame:
     return spark.createDataFrame(list(zip(dates, dates[1:])), "as_of date, until date")
 
 
+def best_ranked(spark: SparkSession, tables_dir: str, held: int) -> DataFrame:
+    """``as_of`` and ticker of the ``held`` best of each monthly ranking."""
+    place = F.row_number().over(Window.partitionBy("as_of").orderBy("norm_rank", KEY))
+    return monthly_ranking_rebalance(spark, tables_dir).withColumn("_place", place).where(F.col("_place") <= held).select("as_of", KEY)
+
+
 def ranking_backtest(spark: SparkSession, tables_dir: str, held: int = 10) -> DataFrame:
     """Hold the best tickers of each month end of 2012 until the next, beside the whole market.
 
@@ -37,9 +43,7 @@ def ranking_backtest(spark: SparkSession, tables_dir: str, held: int = 10) -> Da
     dates = month_end_dates(prices)
     clean = clean_prices(prices)
     gains = cut_lineage(holding_returns(clean, dates))
-    place = F.row_number().over(Window.partitionBy("as_of").orderBy("norm_rank", KEY))
-    best = monthly_ranking_rebalance(spark, tables_dir).withColumn("_place", place).where(F.col("_place") <= held)
-    portfolio = best.join(gains, ["as_of", KEY], "left").groupBy("as_of").agg(F.count("*").alias("held_count"), F.avg("gain").alias("portfolio_return"))
+    portfolio = best_ranked(spark, tables_dir, held).join(gains, ["as_of", KEY], "left").groupBy("as_of").agg(F.count("*").alias("held_count"), F.avg("gain").alias("portfolio_return"))
     traded = prices.where(F.col("eod_date").isin(dates)).select(F.col("eod_date").alias("as_of"), KEY).distinct()
     market = traded.join(gains, ["as_of", KEY]).groupBy("as_of").agg(F.avg("gain").alias("market_return"))
     months = _periods(spark, dates).join(portfolio, "as_of", "left").join(market, "as_of", "left")
@@ -90,3 +94,36 @@ def factor_forecast_power(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.join(found, ["as_of", "factor"], "left").select(
         "as_of", "factor", F.coalesce("n", F.lit(0)).cast("long").alias("ticker_count"), F.round(-F.col("correlation"), 9).alias("rank_correlation")
     )
+
+
+def orders(picks: DataFrame, values: DataFrame, dates: list[dt.date], cash: float) -> DataFrame:
+    """What to buy and sell at each of ``dates`` to hold that date's ``picks`` in equal parts.
+
+    ``picks`` has ``as_of`` and ticker; ``values`` also the ``adj_close`` of each ticker at
+    each date, and picks without one are not held. ``cash`` is invested at the first date.
+    While nothing is held, its worth waits for the next date. Returns a row for each ticker
+    held at a date or at the one before.
+    """
+    later = F.lead("adj_close").over(Window.partitionBy(KEY).orderBy("as_of"))
+    held = cut_lineage(picks.join(values.select("as_of", KEY, (later / F.col("adj_close")).alias("_growth")), ["as_of", KEY]))
+    held_at = held.groupBy("as_of").agg(F.count("*").alias("_n"), F.avg("_growth").alias("_mean"))
+    # A row per date is left, so one task may order them.
+    earlier = F.collect_list(F.coalesce("_mean", F.lit(1.0))).over(Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1))
+    worth = F.aggregate(earlier, F.lit(float(cash)), lambda total, x: total * x)
+    periods = picks.sparkSession.createDataFrame(list(zip(dates, [*dates[1:], None])), "as_of date, until date")
+    parts = periods.join(held_at, "as_of", "left").select("as_of", "until", (worth / F.col("_n")).alias("_part"))
+    owned = held.join(parts, "as_of")
+    bought = owned.select("as_of", KEY, F.lit(0.0).alias("before"), F.col("_part").alias("after"))
+    brought = owned.where("until is not null").select(F.col("until").alias("as_of"), KEY, (F.col("_part") * F.col("_growth")).alias("before"), F.lit(0.0).alias("after"))
+    both = bought.unionByName(brought).groupBy("as_of", KEY).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    return both.select(
+        "as_of", KEY, F.round("before", 2).alias("value_before"), F.round("after", 2).alias("value_after"), F.round(F.col("after") - F.col("before"), 2).alias("order_value")
+    )
+
+
+def rebalance_orders(spark: SparkSession, tables_dir: str, held: int = 10, cash: float = 1_000_000) -> DataFrame:
+    """Orders that keep ``cash`` in equal parts of the best tickers at each month end of 2012."""
+    prices = read_table(spark, tables_dir, "eod_prices")
+    dates = month_end_dates(prices)
+    values = latest_at(clean_prices(prices).where(F.col("adj_close") > 0), KEY, "eod_date", "adj_close", dates)
+    return orders(best_ranked(spark, tables_dir, held), values, dates, cash)

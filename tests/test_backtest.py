@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows
 CASES = [
     (backtest.ranking_backtest, backtest_sql.RANKING_BACKTEST, ["as_of"]),
     (backtest.factor_forecast_power, backtest_sql.FACTOR_FORECAST_POWER, ["as_of", "factor"]),
+    (backtest.rebalance_orders, backtest_sql.REBALANCE_ORDERS, ["as_of", "ticker_symbol"]),
 ]
 
 
@@ -49,3 +50,19 @@ def test_rank_correlation_with_ties_and_constants(spark):
     assert found["ties"] == pytest.approx(ties.x.rank().corr(ties.y.rank()))
     assert found["turned"] == pytest.approx(-1)
     assert found["constant"] is None and found["single"] is None
+
+
+def test_orders_keep_equal_parts_and_wait_in_cash(spark):
+    """Made-up prices over four dates; nothing is picked at the third, and "c" has no price at the first."""
+    day = [dt.date(2020, m, 1) for m in range(1, 5)]
+    prices = {"a": [1.0, 2.0, 2.0, 2.0], "b": [4.0, 4.0, 2.0, 1.0], "c": [None, 5.0, 10.0, 10.0]}
+    values = [(d, k, p) for k, ps in prices.items() for d, p in zip(day, ps) if p]
+    picks = [(day[0], k) for k in "abc"] + [(day[1], k) for k in "bc"] + [(day[3], "a")]
+    frame = lambda rows, schema: spark.createDataFrame(rows, schema)
+    got = backtest.orders(frame(picks, "as_of date, ticker_symbol string"), frame(values, "as_of date, ticker_symbol string, adj_close double"), day, 100)
+    assert sorted((r[0].month, *r[1:]) for r in got.collect()) == [
+        (1, "a", 0, 50, 50), (1, "b", 0, 50, 50),
+        (2, "a", 100, 0, -100), (2, "b", 50, 75, 25), (2, "c", 0, 75, 75),
+        (3, "b", 37.5, 0, -37.5), (3, "c", 150, 0, -150),
+        (4, "a", 0, 187.5, 187.5),
+    ]
