@@ -87,13 +87,13 @@ def _limits(names: dict[str, tuple[Column, float]], fence: float) -> list[Column
     return out
 
 
-def adaptive_limits(stats: DataFrame, fence: float = 3.0, least_rows: int = 200) -> DataFrame:
+def adaptive_limits(stats: DataFrame, fence: float = 3.0, prior_rows: int = 20) -> DataFrame:
     """Upper limits per ``lang`` and ``source`` of the densities in a statistics table.
 
-    Every pair of language and source gets mergeable quantile sketches. A pair with
-    fewer than ``least_rows`` documents takes the limits of its language's merged
-    sketches, and a language below that those of all documents. Null is a language
-    and a source of its own.
+    Every pair of language and source gets mergeable quantile sketches. Its limits are a
+    mean of its own, weighted by its documents, and those of its language, weighted as
+    ``prior_rows`` documents; a language leans on all documents in the same way. So limits
+    move little by little as a source grows. Null is a language and a source of its own.
     """
     measures = _measures()
     sketches = materialise(
@@ -107,17 +107,14 @@ def adaptive_limits(stats: DataFrame, fence: float = 3.0, least_rows: int = 200)
     whole = sketches.agg(*merged).select(*limits).first()
     names = [f"{m}_limit" for m in measures]
 
-    def enough(df: DataFrame, level: str) -> DataFrame:
-        return df.where(F.col("n") >= least_rows).select(*(k for k in ("lang", "source") if k in df.columns), *limits).withColumnsRenamed(
-            {x: f"{level}_{x}" for x in names}
-        )
-
-    langs, pairs = enough(sketches.groupBy("lang").agg(*merged), "lang").alias("l"), enough(sketches, "pair").alias("p")
-    keys = sketches.select("lang", "source").alias("k")
-    same_lang = F.col("k.lang").eqNullSafe(F.col("l.lang"))
-    same_pair = F.col("k.lang").eqNullSafe(F.col("p.lang")) & F.col("k.source").eqNullSafe(F.col("p.source"))
-    chosen = [F.coalesce(f"pair_{x}", f"lang_{x}", F.lit(whole[x]).cast("double")).alias(x) for x in names]
-    return keys.join(langs, same_lang, "left").join(pairs, same_pair, "left").select("k.lang", "k.source", *chosen)
+    def leaning(own: str, wider: Column) -> Column:
+        """The limit ``own`` of ``n`` documents, drawn towards the ``wider`` one; either alone if the other is null."""
+        return F.coalesce((F.col("n") * F.col(own) + prior_rows * wider) / (F.col("n") + prior_rows), own, wider)
+
+    langs = sketches.groupBy("lang").agg(*merged).select("lang", "n", *limits)
+    langs = langs.select(F.col("lang").alias("_lang"), *(leaning(x, F.lit(whole[x]).cast("double")).alias(f"_{x}") for x in names))
+    pairs = sketches.select("lang", "source", "n", *limits).join(langs, F.col("lang").eqNullSafe(F.col("_lang")))
+    return pairs.select("lang", "source", *(leaning(x, F.col(f"_{x}")).alias(x) for x in names))
 
 
 def judge_quality(docs: DataFrame, least_words: int = 10, repeat_percent: int = 20, fence: float = 3.0) -> DataFrame:

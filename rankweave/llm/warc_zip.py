@@ -27,6 +27,10 @@ from rankweave.llm.common import materialise, scratch_path, table
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 #: Bytes of compressed records after which a task starts the next package.
 PACKAGE_BYTES = 32 << 20
+#: Payload bytes after which a reader hands its records on.
+BATCH_BYTES = 32 << 20
+#: Most tasks that read packages; each streams its share, a batch at a time.
+READ_TASKS = 20_000
 #: Records that lie together are fetched together, up to about this many bytes.
 RANGE_BYTES = 4 << 20
 
@@ -217,16 +221,19 @@ def read_packages(packages: DataFrame) -> DataFrame:
         for batch in batches:
             for uri in batch.column(0).to_pylist():
                 rows: list[dict] = []
+                size = 0
                 for record in read_package(uri):
                     rows.append(record)
-                    if len(rows) == 1000:
+                    size += len(record["payload"] or b"")
+                    if len(rows) == 1000 or size >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows = []
+                        rows, size = [], 0
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     found = "record_id string, record_type string, uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
-    return packages.repartition("package").mapInArrow(scan, found)
+    # The list is tiny, so without a number it would be merged into one task.
+    return packages.repartition(min(max(packages.count(), 1), READ_TASKS)).mapInArrow(scan, found)
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
@@ -234,10 +241,10 @@ def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
 
     Payloads below ``least_bytes`` refer to nothing. Only ids and digests are grouped.
     """
-    keyed = pages.withColumn("digest", F.when(F.octet_length("payload") >= least_bytes, F.sha1("payload")))
-    repeated = keyed.where("digest is not null").groupBy("digest").agg(F.max("page_id").alias("last"), F.count("*").alias("n")).where("n > 1")
-    joined = keyed.join(repeated.select("digest", "last"), "digest", "left")
-    return joined.withColumn("refers_to", F.when(F.col("last") != F.col("page_id"), F.col("last"))).drop("digest", "last")
+    keyed = pages.withColumn("_digest", F.when(F.octet_length("payload") >= least_bytes, F.sha1("payload")))
+    repeated = keyed.where("_digest is not null").groupBy("_digest").agg(F.max("page_id").alias("_last"), F.count("*").alias("n")).where("n > 1")
+    joined = keyed.join(repeated.select("_digest", "_last"), "_digest", "left")
+    return joined.withColumn("refers_to", F.when(F.col("_last") != F.col("page_id"), F.col("_last"))).drop("_digest", "_last")
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import zipfile
 
 import pytest
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from rankweave.llm import warc_zip
 
@@ -86,3 +87,20 @@ def test_refuses_what_it_cannot_read_by_range(scratch):
 def test_empty_table(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/pages.parquet")
     assert warc_zip.page_archive(spark, scratch).count() == 0
+
+
+def test_packages_are_read_by_several_tasks(spark, scratch, monkeypatch):
+    """14 packages of made-up records; large payloads are handed on one by one."""
+    monkeypatch.setattr(warc_zip, "PACKAGE_BYTES", 1)
+    monkeypatch.setattr(warc_zip, "BATCH_BYTES", 1000)
+    rows = [(f"urn:x:{i}", "u", "2020-01-01T00:00:00Z", b"%d" % i * 2000, None) for i in range(14)]
+    records = spark.createDataFrame(rows, "record_id string, uri string, date string, payload binary, refers_to string")
+    found = warc_zip.read_packages(warc_zip.write_packages(records, f"{scratch}/w")).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["record_id"], r["payload"]) for r in found) == sorted((r[0], bytes(r[3])) for r in rows)
+    assert len({r["task"] for r in found}) > 3
+
+
+def test_revisits_keep_the_callers_columns(spark):
+    pages = spark.createDataFrame([(1, b"a" * 9, "d", "l"), (2, b"a" * 9, None, "m")], "page_id long, payload binary, digest string, last string")
+    found = warc_zip.with_revisits(pages, 5).select("page_id", "digest", "last", "refers_to").collect()
+    assert sorted(map(tuple, found)) == [(1, "d", "l", 2), (2, None, "m", None)]
