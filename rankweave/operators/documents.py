@@ -122,8 +122,8 @@ def explode_rounds(accepted: DataFrame) -> DataFrame:
     )
 
 
-def flatten_funding(latest: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Flatten latest documents into funding rounds.
+def flatten_funding(latest: DataFrame, keys: tuple[str, ...] = ("url",)) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Flatten latest documents into funding rounds, which carry the ``keys`` of their document.
 
     Returns (rounds, document rejects, round rejects). A document is rejected when
     it is not one JSON object or lacks a required key; a round is skipped when it is
@@ -140,7 +140,7 @@ def flatten_funding(latest: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     round_rejects = rounds.where(~good).select(
         "url", "doc_id", "round_index", F.lit("bad_round").alias("reason"), F.col("_round_missing").alias("missing_key")
     )
-    flat = rounds.where(good).select("url", "round_index", *FLAT_COLUMNS)
+    flat = rounds.where(good).select(*keys, "round_index", *FLAT_COLUMNS)
     return flat, doc_rejects.select(
         "url", "doc_id", F.lit(None).cast("int").alias("round_index"), "reason", "missing_key"
     ), round_rejects
