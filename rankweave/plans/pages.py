@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from rankweave.functions.csv import csv_line
 from rankweave.functions.html import LISTING_TABLE, PROFILE_COLUMN, extract_items
-from rankweave.operators.documents import FLAT_COLUMNS
-from rankweave.plans.companies import funding_rounds_of
+from rankweave.operators.documents import FLAT_COLUMNS, flatten_funding, latest_successful
 from rankweave.session import cut_lineage, job_dir
 from rankweave.sources.sinks import replace_table, write_lines
 from rankweave.sources.tables import read_table
@@ -128,7 +127,8 @@ def funding_export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     Writes under ``out_dir`` (replacing earlier runs): ``funding_csv`` (the 12 text
     columns as a headerless comma file, non-null fields quoted, nulls bare),
     ``rejects`` (rejected documents and skipped rounds with a reason),
-    ``unresolved_profiles`` and ``unresolved_documents``. Returns the funding rows.
+    ``unresolved_profiles``, ``unresolved_documents`` and ``latest_documents`` (the reached
+    documents that the rows come from). Returns the funding rows.
     """
     pages = _pages(spark, tables_dir)
     docs = read_table(spark, tables_dir, "company_docs")
@@ -136,7 +136,9 @@ def funding_export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     links = cut_lineage(document_links(items, pages))
     doc_urls = docs.select("url").distinct()
     reached = links.select(F.col("json_url").alias("url")).distinct().join(doc_urls, "url", "left_semi")
-    rounds, doc_rejects, round_rejects = funding_rounds_of(docs.join(reached, "url", "left_semi"))
+    latest = latest_successful(docs.join(reached, "url", "left_semi"), ["body"])
+    # Stored once, so that bodies are not sorted again for each of the outputs below.
+    rounds, doc_rejects, round_rejects = flatten_funding(replace_table(latest, f"{out_dir}/latest_documents"))
     rounds = cut_lineage(rounds)
     write_lines(rounds.select(csv_line(FLAT_COLUMNS).alias("line")), "line", f"{out_dir}/funding_csv")
     replace_table(doc_rejects.unionByName(round_rejects), f"{out_dir}/rejects")

@@ -230,3 +230,10 @@ def test_pages_are_not_shuffled_for_their_links(spark, sf001):
     assert shuffled and "html" not in "".join(shuffled)
     below = plan.split("Exchange")[1:]
     assert all("html" not in part.splitlines()[1] for part in below)
+
+
+def test_funding_export_stores_the_latest_documents_once(spark, sf001, scratch):
+    rows = P.funding_export(spark, sf001, scratch)
+    latest = spark.read.parquet(f"{scratch}/latest_documents")
+    assert latest.count() == latest.select("url").distinct().count() > 0
+    assert rows.join(latest, "url", "left_anti").isEmpty()
